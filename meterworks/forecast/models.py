@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.domain import SEED
 from meterworks.forecast.features import FEATURES
 from meterworks.operators import forests
+from meterworks.operators.ensembles import BoostedRegressor, ForestRegressor
 from meterworks.sources.registry import Model
 
 BOOSTING_ITERATIONS = 100
@@ -39,7 +40,7 @@ def linear_forecast(training: DataFrame, test: DataFrame, features: Sequence[str
 
 def boosted_forecast(training: DataFrame, test: DataFrame, iterations: int = BOOSTING_ITERATIONS) -> DataFrame:
     """The test days with the ``forecast_mwh`` of boosted trees that have up to 32 leaves of 20 days or more."""
-    booster = GBTRegressor(
+    booster = BoostedRegressor(
         maxIter=iterations, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED
     )
     return with_forecast(test, _fit(booster, training, FEATURES))
@@ -50,12 +51,12 @@ def forest_forecast(training: DataFrame, test: DataFrame, n_trees: int = forests
     n_days = training.count()
     if not n_days:
         return _no_forecast(test)
-    estimator = RandomForestRegressor(labelCol="mwh", numTrees=n_trees, featureSubsetStrategy="all", seed=SEED)
+    estimator = ForestRegressor(labelCol="mwh", numTrees=n_trees, featureSubsetStrategy="all", seed=SEED)
     forest = forests.fit_forest(estimator, forests.reproducible_layout(training, "read_on", n_days), FEATURES)
     return forests.with_forest_prediction(test, forest, "forecast_mwh")
 
 
-def _fit(estimator: LinearRegression | GBTRegressor, training: DataFrame, features: Sequence[str]) -> Model:
+def _fit(estimator: LinearRegression | BoostedRegressor, training: DataFrame, features: Sequence[str]) -> Model:
     n_days = training.count()
     if not n_days:
         return Model(features, None, 0)

@@ -74,7 +74,8 @@ def ingest_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered readings without repeats and with invalid energy filled."""
-    return imputation.impute_readings(read_input(spark, data_dir, RAW_READINGS)).drop("n_copies")
+    cleaned = imputation.impute_readings(read_input(spark, data_dir, RAW_READINGS))
+    return cleaned.select("line_no", "meter_id", "read_on", "zone_name", "kwh", "origin")
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
