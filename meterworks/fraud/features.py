@@ -57,8 +57,8 @@ def with_label(rows: DataFrame, cases: DataFrame) -> DataFrame:
     return flagged.withColumn("is_fraud", F.col("is_fraud").cast("int"))
 
 
-def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) -> DataFrame:
-    """The profile, ratios and label of each known meter with readings, checkpointed for the models.
+def meter_features(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """The profile and ratios of each known meter with readings.
 
     ``cv`` is the deviation over the mean, and ``peer_ratio`` the mean over the median of such means in the
     meter's usage type. An undefined ratio is null.
@@ -73,17 +73,17 @@ def fraud_features(readings: DataFrame, meters: DataFrame, cases: DataFrame) ->
             "drop_ratio",
         )
     )
-    return checkpoint(with_label(with_ratio_to_median(profiles, "usage_type", "mean_kwh", "peer_ratio"), cases))
+    return with_ratio_to_median(profiles, "usage_type", "mean_kwh", "peer_ratio")
 
 
-def store_features(store: Store, cases: DataFrame) -> DataFrame:
-    """The features of all meters in the store."""
-    return fraud_features(store.read(READINGS), store.read(METERS), cases)
+def labelled_features(store: Store, cases: DataFrame) -> DataFrame:
+    """The features and label of the store's meters, checkpointed because every model reads them again."""
+    return checkpoint(with_label(meter_features(store.read(READINGS), store.read(METERS)), cases))
 
 
 def export_features(store: Store, cases: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the store's features as CSV, report how many meters and frauds they hold, and read them back."""
-    features = store_features(store, cases)
+    features = labelled_features(store, cases)
     sizes = features.agg(F.count("*").alias("n_meters"), F.count_if(F.col("is_fraud") == 1).alias("n_frauds"))
     outputs.report(FEATURES_OUTPUT, sizes)
     return outputs.save_csv(FEATURES_OUTPUT, features)

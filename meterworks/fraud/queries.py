@@ -111,4 +111,4 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.store_features(Store(spark, data_dir), _cases(spark, data_dir))
+    return features.labelled_features(Store(spark, data_dir), _cases(spark, data_dir))

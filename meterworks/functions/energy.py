@@ -16,28 +16,31 @@ IMPLAUSIBLE_KWH = 1e12
 # A cast to this type rounds half up to the stored two decimals and has room for any plausible energy.
 ROUNDED_KWH = "decimal(15,2)"
 
+_USUAL = r"\A[0-9]{1,12}+\.[0-9]++\z"
 _NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _BELOW_ZERO = r"\A *-[0.]*[1-9]"
 _LEADING_NINE = r"\A *\+?[0.]*9"
 
 
-def is_negative_number(text: Column) -> Column:
-    """Whether delivered text spells a number below zero. ``-0.00`` does not."""
-    return text.contains("-") & text.rlike(_BELOW_ZERO) & text.rlike(_NUMBER)
+def spells_negative_number(column: str) -> str:
+    """SQL condition: the delivered text is a number below zero, which ``-0.00`` is not."""
+    return f"contains({column}, '-') AND {column} RLIKE r'{_BELOW_ZERO}' AND {column} RLIKE r'{_NUMBER}'"
 
 
-def valid_kwh_text(text: Column) -> Column:
+def valid_kwh_text(column: str) -> Column:
     """The delivered energy without its padding if it is a plausible number, else null.
 
     Only ASCII digits with an optional sign, decimal point and exponent count; Spark's own casts would
     also accept ``NaN``, ``inf`` and ``1d``. The value stays text so that callers can round it to their
     type in a single, exact step.
     """
+    text = F.col(column)
     size = text.try_cast("double")
     # A run of nines just under the limit becomes the limit itself as a double.
     plausible = (size < IMPLAUSIBLE_KWH) | ((size == IMPLAUSIBLE_KWH) & text.rlike(_LEADING_NINE))
     return (
-        F.when(~text.rlike(_NUMBER) | is_negative_number(text), None)
+        F.when(text.rlike(_USUAL), text)
+        .when(~text.rlike(_NUMBER) | F.expr(spells_negative_number(column)), None)
         .when(size == 0, "0")  # No decimal type can parse a zero such as 0e999.
         .when(plausible, F.trim(text))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.energy import valid_kwh_text
 from meterworks.ingest import audit_trail
-from meterworks.runtime import checkpoint
+from meterworks.runtime import broadcast_if_small, checkpoint, never_broadcast
 from meterworks.schemas import KWH, METERS, READINGS
 from meterworks.sources.parquet import in_months, months_of
 from meterworks.sources.store import Store
@@ -20,12 +20,13 @@ def upsert_corrections(store: Store, delivered: DataFrame) -> DataFrame:
     rewritten, and old and new values are recorded first. Returns the changes as read back from the store.
     """
     store.recover()
-    changes = checkpoint(_changes(store, delivered))
+    changes = broadcast_if_small(_changes(store, delivered))
     months = months_of(changes, READINGS)
     if not months:
         return changes
 
-    audit_trail.record(store, audit_trail.CORRECTIONS, READINGS, changes)
+    entry = changes.agg(audit_trail.fingerprint(changes.columns)).first()[0]
+    audit_trail.record(store, audit_trail.CORRECTIONS, READINGS, changes, entry)
     unchanged = store.read_or_empty(READINGS, in_months(months)).join(changes, _KEY, "left_anti")
     corrected = changes.select(*_KEY, F.col("new_kwh").alias("kwh"), "zone_name")
     store.rewrite(READINGS, unchanged.unionByName(corrected), months)
@@ -36,7 +37,7 @@ def upsert_corrections(store: Store, delivered: DataFrame) -> DataFrame:
 
 def _changes(store: Store, delivered: DataFrame) -> DataFrame:
     # The aggregate passes over unusable values by itself; a filter would parse every value twice.
-    parsed = delivered.dropna(subset=_KEY).withColumn("kwh", valid_kwh_text(F.col("kwh")).try_cast(KWH))
+    parsed = delivered.dropna(subset=_KEY).withColumn("kwh", valid_kwh_text("kwh").try_cast(KWH))
     usable_line = F.when(F.col("kwh").isNotNull(), F.col("line_no"))
     latest = checkpoint(
         parsed.groupBy(*_KEY)
@@ -47,7 +48,7 @@ def _changes(store: Store, delivered: DataFrame) -> DataFrame:
     stored = store.read_or_empty(READINGS, in_months(months_of(latest, READINGS)))
     is_stored = F.col("is_stored")
     return (
-        latest.join(stored.withColumn("is_stored", F.lit(True)), _KEY, "left")
+        latest.join(never_broadcast(stored.withColumn("is_stored", F.lit(True))), _KEY, "left")
         .where(~F.col("new_kwh").eqNullSafe(F.col("kwh")))
         .select(
             *_KEY,

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from meterworks.forecast.features import demand_series, forecast_features
 from meterworks.forecast.models import fit_linear
-from meterworks.fraud.features import store_features
-from meterworks.fraud.forest import fit_fraud_model, forest_scores
-from meterworks.fraud.training import folded_inputs
+from meterworks.fraud.features import labelled_features, meter_features
+from meterworks.fraud.forest import fit_fraud_model
 from meterworks.functions.calendar import month_start
 from meterworks.functions.energy import total_kwh
 from meterworks.ingest.load import load_delivery
@@ -27,14 +26,8 @@ from meterworks.sources.store import Store, working_copy
 
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, refit and save both models, and return their model card."""
-    store = Store(spark, data_dir)
-    meters = store_features(store, read_input(spark, data_dir, FRAUD_CASES))
-    out_of_fold, days = concurrently(
-        spark,
-        lambda: forest_scores(folded_inputs(meters)),
-        lambda: forecast_features(demand_series(analytic_view(store))),
-    )
-    return publishing.publish_models(meters, out_of_fold, days, Outputs.scratch(spark))
+    cases = read_input(spark, data_dir, FRAUD_CASES)
+    return publishing.publish_from_store(Store(spark, data_dir), cases, Outputs.scratch(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +42,11 @@ def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = read_input(spark, data_dir, FRAUD_CASES)
 
     def publish() -> None:
-        save_model(outputs, publishing.FRAUD_MODEL, DEFAULT_VERSION, fit_fraud_model(store_features(before, cases)))
+        save_model(outputs, publishing.FRAUD_MODEL, DEFAULT_VERSION, fit_fraud_model(labelled_features(before, cases)))
 
     def load() -> DataFrame:
-        return store_features(_after_load(spark, data_dir, CUSTOMERS, METERS, READINGS), cases)
+        after = _after_load(spark, data_dir, CUSTOMERS, METERS, READINGS)
+        return meter_features(after.read(READINGS), after.read(METERS))
 
     _, fleet = concurrently(spark, publish, load)
     scores = flag_members(scoring.score_fleet(fleet, outputs), before.read(METERS).select("meter_id"), "was_stored")

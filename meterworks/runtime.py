@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,14 +51,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its number of rows, counted on the way."""
+    seen = Observation()
+    rows = checkpoint(rows.observe(seen, F.count("*").alias("n_rows")))
+    return rows, seen.get["n_rows"]
+
+
+def written_aside(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large tables: Parquet is smaller, and later steps read only what they need."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a narrow join side and broadcast it if it is small; otherwise the join shuffles as usual.
 
     Spark learns the size of a computed side only after it has begun to shuffle the other one, which is
     the cost that this avoids.
     """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    rows, n_rows = counted_checkpoint(rows)
+    return F.broadcast(rows) if n_rows <= max_rows else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the readings. They compress so well that file sizes mislead Spark."""
+    return rows.hint("merge")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -67,8 +88,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+    """Gives a function that starts a call in the background, under the caller's job group and tags."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda call: pool.submit(inheritable_thread_target(spark)(call))
+
+
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    with background_jobs(spark) as submit:
+        running = [submit(call) for call in calls]
         return [job.result() for job in running]

@@ -46,24 +46,18 @@ def csv_incidents_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all readings to an embedded database and summarise what is read back."""
+    """Append all readings to an embedded database, and count per zone and month what is read back."""
     with embedded_database(spark) as database:
         database.create_table(READINGS)
-        return export_readings(Store(spark, data_dir), database)
-
-
-def export_readings(store: Store, database: Database) -> DataFrame:
-    """Append the store's readings to the database, and count what it then holds per zone and month."""
-    database.append(READINGS, store.read(READINGS))
-    by_month = database.read(READINGS).groupBy("zone_name", month_start("read_on").alias("month_start"))
-    return checkpoint(
-        by_month.agg(
+        database.append(READINGS, Store(spark, data_dir).read(READINGS))
+        by_month = database.read(READINGS).groupBy("zone_name", month_start("read_on").alias("month_start"))
+        summary = by_month.agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("kwh").isNull()).alias("n_missing_kwh"),
             F.count_distinct("meter_id").alias("n_meters"),
             total_kwh().alias("total_kwh"),
         )
-    )
+        return checkpoint(summary)
 
 
 def _through_csv(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

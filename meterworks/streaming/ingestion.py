@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.energy import ROUNDED_KWH, valid_kwh_text
 from meterworks.ingest import audit_trail
-from meterworks.ingest.load import orphan_rule, stored_keys_near, unknown_parents
+from meterworks.ingest.imputation import DAY_FIRST_KEY
+from meterworks.ingest.load import flag_orphans, stored_keys_near
 from meterworks.operators.dedup import keep_first
-from meterworks.operators.joins import flag_members
-from meterworks.operators.rules import reasons
+from meterworks.operators.rules import breaks_any, reasons
 from meterworks.quality.constraints import load_rules
-from meterworks.runtime import checkpoint
+from meterworks.runtime import written_aside
 from meterworks.schemas import METERS, READINGS
 from meterworks.sources.store import Store
 from meterworks.streaming.sinks import start
@@ -29,12 +29,13 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
     An invalid energy is stored as null, because an estimate would depend on where the batches are cut. The
     store's own keys tell what has been seen, so no row is too late and a repeated batch adds nothing.
     """
-    rows = delivered.withColumn("kwh", valid_kwh_text(F.col("kwh")).cast(ROUNDED_KWH))
-    rows = flag_members(rows, unknown_parents(delivered, store.read_or_empty(METERS), READINGS), "is_orphan")
-    broken = reasons([*load_rules(READINGS), orphan_rule(READINGS)])
-    judged = checkpoint(rows.select(*delivered.columns, broken.alias("reasons")))
-
-    audit_trail.record(store, audit_trail.QUARANTINE, READINGS, judged.where(F.col("reasons") != ""))
-    firsts = keep_first(judged.where(F.col("reasons") == "").drop("reasons"), READINGS.key)
-    stored = stored_keys_near(store, READINGS, judged)
-    store.append(READINGS, firsts.join(stored, list(READINGS.key), "left_anti"))
+    parsed = delivered.withColumn("kwh", valid_kwh_text("kwh").cast(ROUNDED_KWH))
+    rows = written_aside(flag_orphans(parsed, READINGS, store.read_or_empty(METERS)))
+    rules = load_rules(READINGS)
+
+    rejected = rows.where(breaks_any(rules)).select(*delivered.columns, reasons(rules).alias("reasons"))
+    entry = rejected.agg(audit_trail.fingerprint(rejected.columns)).first()[0]
+    audit_trail.record(store, audit_trail.QUARANTINE, READINGS, rejected, entry)
+
+    firsts = keep_first(rows.where(~breaks_any(rules)).select(*delivered.columns), DAY_FIRST_KEY)
+    store.append(READINGS, firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti"))

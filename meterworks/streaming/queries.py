@@ -1,63 +1,53 @@
 """Replay a folder's table through a streaming job, into scratch storage, and return the final result."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.ingest.load import load_delivery
 from meterworks.runtime import scratch_folder
-from meterworks.schemas import COMPLAINTS, CUSTOMERS, HOURLY_READINGS, METERS, RAW_READINGS, READINGS, WEATHER, Table
+from meterworks.schemas import CUSTOMERS, METERS, RAW_READINGS, READINGS
 from meterworks.sources.inputs import read_delivery
 from meterworks.sources.store import Store, working_copy
-from meterworks.streaming import aggregates, hourly_load, ingestion, profiles, sessions
 from meterworks.streaming.arrivals import read_arrivals
-from meterworks.streaming.sinks import LiveTable
+from meterworks.streaming.ingestion import ingest_readings
+from meterworks.streaming.live_results import LIVE_RESULTS
+from meterworks.streaming.profiles import PROFILE_COLUMNS
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that streaming the delivery adds to a working copy, once customers and meters are loaded."""
+    """The readings that streaming the delivery adds to a working copy, after its customers and meters."""
     store = working_copy(spark, data_dir, [CUSTOMERS, METERS, READINGS])
     load_delivery(store, read_delivery(spark, data_dir, [CUSTOMERS, METERS]))
     before = store.read_or_empty(READINGS)
-    ingestion.ingest_readings(_arrivals(spark, data_dir, RAW_READINGS), store).awaitTermination()
+    delivered = read_arrivals(spark, Store(spark, data_dir).path(RAW_READINGS), RAW_READINGS)
+    ingest_readings(delivered, store).awaitTermination()
     return store.added_since(READINGS, before)
 
 
 def stream_zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily demand and degree days."""
-    inputs = _arrivals(spark, data_dir, READINGS), Store(spark, data_dir).read(WEATHER)
-    return _final_result(aggregates.zone_daily_demand, aggregates.ZONE_DAILY_DEMAND, *inputs)
+    return _replay(spark, data_dir, "zone_daily_demand")
 
 
 def stream_complaint_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint volume and satisfaction per month and channel."""
-    return _final_result(aggregates.complaint_kpis, aggregates.COMPLAINT_KPIS, _arrivals(spark, data_dir, COMPLAINTS))
+    return _replay(spark, data_dir, "complaint_kpis")
 
 
 def stream_zone_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly load, without replayed messages."""
-    inputs = _arrivals(spark, data_dir, HOURLY_READINGS), Store(spark, data_dir).read(METERS)
-    return _final_result(hourly_load.zone_hourly_load, hourly_load.ZONE_HOURLY_LOAD, *inputs)
+    return _replay(spark, data_dir, "zone_hourly_load")
 
 
 def stream_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's spells of unbroken hourly reporting."""
-    return _final_result(sessions.meter_sessions, sessions.METER_SESSIONS, _arrivals(spark, data_dir, HOURLY_READINGS))
+    return _replay(spark, data_dir, "meter_sessions")
 
 
 def stream_meter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's fraud profile."""
-    stored = _final_result(profiles.meter_profiles, profiles.METER_PROFILES, _arrivals(spark, data_dir, READINGS))
-    return stored.select(*profiles.PROFILE_COLUMNS)
-
-
-def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_arrivals(spark, f"{data_dir}/{table.name}.parquet", table)
+    return _replay(spark, data_dir, "meter_profiles").select(*PROFILE_COLUMNS)
 
 
-def _final_result(job: Callable[..., StreamingQuery], ddl: str, *inputs: DataFrame) -> DataFrame:
-    spark = inputs[0].sparkSession
-    result = LiveTable(spark, scratch_folder(spark, "stream"), ddl)
-    job(*inputs, result).awaitTermination()
-    return result.read()
+def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    live, tables = LIVE_RESULTS[name], Store(spark, data_dir)
+    return live.run(tables.path(live.follows), tables, scratch_folder(spark, "stream"))
