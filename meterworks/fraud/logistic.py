@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +19,8 @@ def logistic_coefficients(features: DataFrame) -> DataFrame:
     """The ``coefficient`` of the intercept and of each standardised input; no rows without both classes."""
     filled = filled_inputs(features)
     classes = Classes.of(filled)
-    terms = []
-    if classes.only_score is None:
-        model = _fit(_with_vector(filled, z_scores(filled, INPUTS)), classes)
-        terms = [("intercept", model.intercept), *zip(INPUTS, model.coefficients.toArray().tolist(), strict=True)]
-    return small_table(features.sparkSession, terms, "term string, coefficient double")
+    terms = _fit(filled, z_scores(filled, INPUTS), classes) if classes.only_score is None else {}
+    return small_table(features.sparkSession, terms.items(), "term string, coefficient double")
 
 
 def logistic_scores(folded: DataFrame) -> DataFrame:
@@ -31,28 +28,26 @@ def logistic_scores(folded: DataFrame) -> DataFrame:
 
     def learn(training: DataFrame, classes: Classes) -> Callable[[DataFrame], DataFrame]:
         standardised = z_scores(training, INPUTS)
-        model = _fit(_with_vector(training, standardised), classes)
-        probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
-        return lambda rows: model.transform(_with_vector(rows, standardised)).withColumn("fraud_score", probability)
+        terms = _fit(training, standardised, classes)
+        log_odds = terms["intercept"] + sum(terms[name] * z for name, z in standardised.items())
+        return lambda rows: rows.withColumn("fraud_score", 1 / (1 + F.exp(-log_odds)))
 
     return out_of_fold_scores(folded, learn)
 
 
-def _with_vector(rows: DataFrame, standardised: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*standardised.values())))
-
-
-def _fit(rows: DataFrame, classes: Classes) -> LogisticRegressionModel:
-    """Minimise the weighted sum of losses plus half the squared coefficients.
+def _fit(rows: DataFrame, standardised: Mapping[str, Column], classes: Classes) -> dict[str, float]:
+    """The intercept and coefficients that minimise the weighted losses plus half the squared coefficients.
 
     MLlib takes the mean of the losses rather than their sum, hence a penalty of 1 over the number of rows.
     """
     estimator = LogisticRegression(
-        labelCol="is_fraud",
-        weightCol="class_weight",
+        weightCol="weight",
         regParam=1 / classes.n_meters,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return estimator.fit(rows.withColumn("class_weight", classes.weight()))
+    vector = array_to_vector(F.array(*standardised.values()))
+    model = estimator.fit(rows.select("is_fraud", classes.weight(), vector).toDF("label", "weight", "features"))
+    coefficients = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept, **dict(zip(standardised, coefficients, strict=True))}

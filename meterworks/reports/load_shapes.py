@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.domain import SEED
-from meterworks.functions.stats import mean
+from meterworks.functions.stats import mean, varies
 from meterworks.operators.forests import reproducible_layout
 from meterworks.reports.hourly import usable_messages
 from meterworks.runtime import checkpoint
@@ -35,8 +35,8 @@ def load_shapes(hourly: DataFrame) -> DataFrame:
 def cluster_load_shapes(hourly: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Each meter's share of night use, its k-means cluster and its squared distance to the cluster's mean."""
     shapes = checkpoint(load_shapes(hourly))
-    n_meters = shapes.count()
-    if n_meters:
+    n_meters, shapes_differ = shapes.agg(F.count("*"), varies(F.xxhash64(*_HOURS))).first()
+    if shapes_differ:
         assembler = VectorAssembler(inputCols=_HOURS, outputCol="features")
         points = assembler.transform(reproducible_layout(shapes, "meter_id", n_meters))
         k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster_no")

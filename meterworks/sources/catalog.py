@@ -28,6 +28,8 @@ def initialise(store: Store, source: Store | None = None, database: str = DEFAUL
 
     if source is not None:
         store.copy_from(source)
+    for table in STORE_TABLES:
+        spark.catalog.refreshTable(f"{database}.{table.name}")
 
 
 def require_tables(store: Store, database: str | None = None) -> None:

@@ -2,7 +2,13 @@ import os
 
 import pytest
 
+from meterworks.forecast.queries import forecast_features
+from meterworks.fraud.features import labelled_features
+from meterworks.fraud.forest import forest_scores
+from meterworks.fraud.training import folded_inputs
+from meterworks.schemas import FRAUD_CASES
 from meterworks.session import local_session
+from meterworks.sources.inputs import read_input
 from meterworks.sources.outputs import Outputs
 from meterworks.sources.store import Store
 from tests.helpers import write_tables
@@ -12,11 +18,14 @@ from tests.odd_rows import odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        cores=4,
+        cores=8,
         memory="4g",
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Jobs over a few rows end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,6 +55,26 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def meter_features(spark, medium_dir):
+    return labelled_features(Store(spark, medium_dir), read_input(spark, medium_dir, FRAUD_CASES))
+
+
+@pytest.fixture(scope="session")
+def folded(meter_features):
+    return folded_inputs(meter_features)
+
+
+@pytest.fixture(scope="session")
+def out_of_fold(folded):
+    return forest_scores(folded)
+
+
+@pytest.fixture(scope="session")
+def forecast_days(spark, medium_dir):
+    return forecast_features(spark, medium_dir)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """A store without any table, at a path that needs escaping in a URI."""

@@ -1,21 +1,28 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
+from meterworks.forecast.features import FEATURES
 from meterworks.schemas import DELIVERED, SIDE_TABLES, STORE_TABLES, Table
 
+ZONE = "Val-Nord"
 ALL_TABLES = (*STORE_TABLES, *DELIVERED.values(), *SIDE_TABLES)
 
 # Makes a few rows behave like many: nothing is broadcast unasked and no partitions are merged.
@@ -27,6 +34,60 @@ def day(offset: int) -> date:
     return date(2025, 1, 1) + timedelta(offset)
 
 
+def customer(customer_id: str | None) -> tuple:
+    """A customer who breaks no rule but perhaps by their id."""
+    return customer_id, "particulier", "Town", "01000", None, None, None
+
+
+def meter(meter_id: str, customer_id: str = "C", zone: str = ZONE) -> tuple:
+    """An active household meter."""
+    return meter_id, customer_id, zone, "residentiel", 6, "electrique", "communicant", None, "actif"
+
+
+def numbered(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows as a delivery holds them, each behind its line number."""
+    return [(line_no, *row) for line_no, row in enumerate(rows, start=1)]
+
+
+def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of all pairs of a fraud and a normal meter that are in the right order, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def least_squares(training: pd.DataFrame, test: pd.DataFrame, features: Sequence[str] = FEATURES) -> np.ndarray:
+    """NumPy's linear forecast of the test days' ``mwh``."""
+
+    def design(days):
+        return np.column_stack([np.ones(len(days)), days[list(features)].to_numpy(float)])
+
+    return design(test) @ np.linalg.lstsq(design(training), training.mwh.to_numpy(float), rcond=None)[0]
+
+
+def mape_pct(days: pd.DataFrame, forecast: Sequence[float]) -> float:
+    return 100 * np.abs(forecast / days.mwh - 1).mean()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stop_at_call(owner, method: str, call_no: int) -> Iterator[None]:
+    """Expect the block to be stopped by a failure of the method's call number ``call_no``, counted from 1."""
+    real, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == call_no:
+            raise InterruptedError("stopped by the test")
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def arrow_rows(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     """Rows in a table's types. Plain numbers may stand for decimals."""
 
