@@ -22,24 +22,12 @@ from meterworks.fraud.training import folded_inputs
 from meterworks.ingest.corrections import upsert_corrections
 from meterworks.ingest.deletion import cascade_delete
 from meterworks.ingest.load import load_delivery
-from meterworks.operators.joins import union_all
 from meterworks.operators.paging import DEFAULT_PAGE_SIZE
 from meterworks.plans.publishing import publish_from_store
 from meterworks.plans.refresh import daily_refresh
 from meterworks.plans.scoring import forecast_next_day, score_fleet
 from meterworks.reports import analytic, consumption, dashboards, lookups
-from meterworks.schemas import (
-    COMPLAINTS,
-    FRAUD_CASES,
-    HOURLY_READINGS,
-    INCIDENTS,
-    METERS,
-    RAW_READINGS,
-    READINGS,
-    STORE_TABLES,
-    WEATHER,
-    Table,
-)
+from meterworks.schemas import FRAUD_CASES, METERS, RAW_READINGS, READINGS, SIDE_TABLES, STORE_TABLES, WEATHER, Table
 from meterworks.sources import catalog
 from meterworks.sources.csv_files import read_csv
 from meterworks.sources.database import Database
@@ -113,16 +101,8 @@ def describe(out: Outputs) -> DataFrame:
 
 def build_dashboards(side_files: str, out: Outputs, years: int = dashboards.YEARS) -> DataFrame:
     """Write the three dashboards from the written analytic table, and show their headline figures."""
-    readings = analytic.read_analytic(out)
-    hourly, incidents, cases, complaints = (
-        read_input(out.spark, side_files, table) for table in (HOURLY_READINGS, INCIDENTS, FRAUD_CASES, COMPLAINTS)
-    )
-    figures = [
-        dashboards.operations(readings, hourly, incidents, out, years),
-        dashboards.finance(readings, cases, out, years),
-        dashboards.customer_relations(complaints, out),
-    ]
-    return union_all(figures).dropna(subset="display").select("label", "display")
+    tables = {table: read_input(out.spark, side_files, table) for table in SIDE_TABLES}
+    return dashboards.headlines(analytic.read_analytic(out), tables, out, years)
 
 
 def fraud_features(store: Store, side_files: str, out: Outputs) -> None:
@@ -198,7 +178,8 @@ def sql(store: Store, select: str, parameters: Sequence[str] = (), out: Outputs
 
 def stream_load(arrivals: str, store: Store, every: str | None = None, files_per_batch: int | None = None) -> None:
     """Load readings into the store as their files arrive."""
-    ingest_readings(read_arrivals(store.spark, arrivals, RAW_READINGS, files_per_batch), store, every).awaitTermination()
+    delivered = read_arrivals(store.spark, arrivals, RAW_READINGS, files_per_batch)
+    ingest_readings(delivered, store, every).awaitTermination()
 
 
 def stream(

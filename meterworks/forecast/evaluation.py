@@ -81,7 +81,8 @@ def backtest(days: DataFrame, first_month: date = FIRST_BACKTEST_MONTH) -> DataF
     days = days.withColumn("month_start", month_start("read_on"))
     tested = F.when(F.col("month_start") >= first_month, F.col("month_start"))
     later = Window.orderBy(F.unix_date("month_start").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    histories = days.withColumn("later", F.collect_set(tested).over(later)).withColumn("month_start", F.explode("later"))
+    addressed = days.withColumn("later_months", F.collect_set(tested).over(later))
+    histories = addressed.withColumn("month_start", F.explode("later_months"))
     return (
         _forecast_by("month_start", histories, days)
         .groupBy("month_start", "n_train")

@@ -26,11 +26,13 @@ def fit_linear(training: DataFrame, features: Sequence[str] = FEATURES) -> Model
 
 
 def with_forecast(days: DataFrame, model: Model) -> DataFrame:
-    """Add a fitted model's ``forecast_mwh``. A model without training days forecasts no day."""
+    """Add a fitted model's ``forecast_mwh``, null if a feature is. An untrained model forecasts no day."""
     model.check_input(days)
     if model.pipeline is None:
         return _no_forecast(days)
-    return model.pipeline.transform(days).select(*days.columns, "forecast_mwh")
+    is_complete = sum(map(F.col, model.features)).isNotNull()
+    forecast = F.when(is_complete, F.col("forecast_mwh")).alias("forecast_mwh")
+    return model.pipeline.transform(days).select(*days.columns, forecast)
 
 
 def linear_forecast(training: DataFrame, test: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

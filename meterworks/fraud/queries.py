@@ -90,7 +90,8 @@ def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters that the forest finds most suspicious, exported as CSV and read back."""
     meters = _features(spark, data_dir)
-    return suspects.export_suspects(meters, forest.forest_scores(training.folded_inputs(meters)), Outputs.scratch(spark))
+    out_of_fold = forest.forest_scores(training.folded_inputs(meters))
+    return suspects.export_suspects(meters, out_of_fold, Outputs.scratch(spark))
 
 
 def fraud_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Dry runs over a folder that holds the store and a delivery. Every change goes to a working copy."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from meterworks.functions.energy import total_kwh
 from meterworks.ingest import audit_trail, corrections, deletion, drill, imputation
 from meterworks.ingest.load import load_delivery
 from meterworks.operators.joins import union_all
-from meterworks.runtime import small_table
-from meterworks.schemas import CUSTOMERS, METERS, RAW_READINGS, READINGS, STORE_TABLES, WEATHER, Table
-from meterworks.sources.inputs import read_delivery, read_input
-from meterworks.sources.store import working_copy
+from meterworks.runtime import concurrently, scratch_folder, small_table
+from meterworks.schemas import CUSTOMERS, DELIVERED, METERS, RAW_READINGS, READINGS, STORE_TABLES, WEATHER, Table
+from meterworks.sources.csv_files import export_table
+from meterworks.sources.inputs import Delivery, read_delivery, read_input
+from meterworks.sources.store import Store, working_copy
 
 _LOAD_REPORT = (
     "run_no int, table_name string, n_read bigint, n_repeated bigint, n_skipped bigint, n_rejected bigint, "
@@ -40,13 +43,15 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole delivery twice and account for its rows in each run. The second inserts nothing."""
-    store, delivery = working_copy(spark, data_dir), read_delivery(spark, data_dir)
-    report = [
-        (run_no, table.name, *loaded.counts, store.read(table).count())
-        for run_no in (1, 2)
-        for table, loaded in load_delivery(store, delivery).items()
-    ]
-    return small_table(spark, report, _LOAD_REPORT).drop("n_filled")
+    return _load_report(working_copy(spark, data_dir), read_delivery(spark, data_dir), n_runs=2)
+
+
+def ingest_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the delivery over as the four CSV files of the source systems, load those and account for the rows."""
+    folder = scratch_folder(spark, "export")
+    exports = (partial(export_table, rows, folder, DELIVERED[t]) for t, rows in read_delivery(spark, data_dir).items())
+    store, *_ = concurrently(spark, partial(working_copy, spark, data_dir), *exports)
+    return _load_report(store, read_delivery(spark, folder, multiline=True), n_runs=1).drop("run_no")
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,16 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_report(store: Store, delivery: Delivery, n_runs: int) -> DataFrame:
+    report = [
+        (run_no, table.name, *counts, store.read(table).count())
+        for run_no in range(1, n_runs + 1)
+        for table, counts in load_delivery(store, delivery).counts.items()
+    ]
+    return small_table(store.spark, report, _LOAD_REPORT).drop("n_filled")
+
+
 def _inserted(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     """Load the given tables and return the rows that the last one gains."""
     store = working_copy(spark, data_dir, tables)
-    return load_delivery(store, read_delivery(spark, data_dir, tables))[tables[-1]].inserted
+    return load_delivery(store, read_delivery(spark, data_dir, tables)).inserted(tables[-1])

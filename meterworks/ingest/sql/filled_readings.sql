@@ -2,10 +2,10 @@
 WITH measured AS (
     SELECT *, (exact_kwh * 1000000000000)::HUGEINT * 1000000 AS valid FROM {{first_readings}}
 ), by_meter AS (
-    SELECT *, coalesce(valid, CASE WHEN meter_id IS NOT NULL THEN sum(valid) OVER w // count(valid) OVER w END) AS step1
+    SELECT *, coalesce(valid, if(meter_id IS NULL, NULL, sum(valid) OVER w // count(valid) OVER w)) AS step1
     FROM measured WINDOW w AS (PARTITION BY meter_id)
 ), by_zone AS (
-    SELECT *, coalesce(step1, CASE WHEN zone_name IS NOT NULL THEN sum(step1) OVER w // count(step1) OVER w END) AS step2
+    SELECT *, coalesce(step1, if(zone_name IS NULL, NULL, sum(step1) OVER w // count(step1) OVER w)) AS step2
     FROM by_meter WINDOW w AS (PARTITION BY zone_name)
 ), by_all AS (
     SELECT *, coalesce(step2, sum(step2) OVER () // count(step2) OVER ()) AS step3 FROM by_zone

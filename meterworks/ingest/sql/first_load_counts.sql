@@ -1,0 +1 @@
+SELECT * EXCLUDE (run_no) FROM {{load_counts}} WHERE run_no = 1

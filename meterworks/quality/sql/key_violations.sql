@@ -5,7 +5,8 @@ WITH keyed (table_name, key_text, key_on, has_null, line_no, version) AS (
     UNION ALL
     SELECT 'raw_meters', meter_id, NULL, meter_id IS NULL, line_no,
            dense_rank() OVER (
-               ORDER BY customer_id, zone_name, usage_type, kva, heating_type, meter_type, installed_on, contract_status)
+               ORDER BY customer_id, zone_name, usage_type, kva, heating_type, meter_type, installed_on,
+                        contract_status)
     FROM raw_meters
     UNION ALL
     SELECT 'raw_weather', zone_name, observed_on, zone_name IS NULL OR observed_on IS NULL, line_no,

@@ -25,5 +25,5 @@ WITH checked (table_name, key_text, key_on, checks) AS (
     FROM readings
 )
 SELECT table_name, key_text, key_on, column_name, if(holds IS NULL, 'missing', 'invalid') AS problem
-FROM (SELECT * EXCLUDE (checks), unnest(map_keys(checks)) AS column_name, unnest(map_values(checks)) AS holds FROM checked)
+FROM (SELECT *, unnest(map_keys(checks)) AS column_name, unnest(map_values(checks)) AS holds FROM checked)
 WHERE holds IS NOT TRUE

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from meterworks.functions.calendar import is_weekend, month_start, season
 from meterworks.functions.energy import total_kwh
 from meterworks.operators.joins import flag_members
-from meterworks.runtime import broadcast_if_small, checkpoint
+from meterworks.runtime import broadcast_if_small, checkpoint, never_broadcast
 from meterworks.schemas import CUSTOMERS, INT, METERS, READINGS, TEXT, WEATHER, Field, Table
 from meterworks.sources.outputs import Outputs
 from meterworks.sources.parquet import in_months, months_of, read_parquet, write_parquet
@@ -44,6 +44,7 @@ def analytic_table(readings: DataFrame, meters: DataFrame, customers: DataFrame,
     their customers first, so the readings are never shuffled by customer, where one landlord is a hot key.
     """
     sites = meters.join(customers, "customer_id").select("meter_id", *_FROM_METER, *_FROM_CUSTOMER)
+    located = readings.join(broadcast_if_small(sites, bounded_by=meters), "meter_id")
     calendar = {
         "month_no": F.month("read_on"),
         "year_no": F.year("read_on"),
@@ -51,7 +52,7 @@ def analytic_table(readings: DataFrame, meters: DataFrame, customers: DataFrame,
         "is_weekend": is_weekend("read_on"),
         "season": season("read_on"),
     }
-    return with_weather(readings.join(sites, "meter_id"), weather).withColumns(calendar).select(*ANALYTIC.columns)
+    return with_weather(located, weather).withColumns(calendar).select(*ANALYTIC.columns)
 
 
 def with_weather(rows: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
@@ -100,7 +101,7 @@ def refresh_analytic(store: Store, outputs: Outputs) -> int:
     n_added = 0
     if months:
         readings = store.read(READINGS, in_months(months)).join(behind, ZONE_DAY, "left_semi")
-        present = read_analytic(outputs, months).join(behind, ZONE_DAY, "left_semi")
+        present = never_broadcast(read_analytic(outputs, months).join(behind, ZONE_DAY, "left_semi"))
         missing = checkpoint(analytic_view(store, readings.join(present, list(ANALYTIC.key), "left_anti")))
         write_parquet(missing, outputs.path(ANALYTIC.name), ANALYTIC, "append")
         n_added = missing.count()
@@ -124,8 +125,9 @@ def join_audit(readings: DataFrame, meters: DataFrame, customers: DataFrame, wea
         .when(~F.col("has_weather"), "no_weather")
         .otherwise("joined")
     )
+    located = readings.join(broadcast_if_small(sites, bounded_by=meters), "meter_id", "left")
     return (
-        flag_members(readings.join(sites, "meter_id", "left"), observed, "has_weather")
+        flag_members(located, observed, "has_weather")
         .groupBy(month_start("read_on").alias("month_start"), outcome.alias("outcome"))
         .agg(
             F.count("*").alias("n_readings"),

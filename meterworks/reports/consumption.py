@@ -15,6 +15,7 @@ from meterworks.functions.stats import correlation, mean, quotient, slope
 from meterworks.operators.joins import union_all
 from meterworks.operators.medians import medians
 from meterworks.reports.analytic import ZONE_DAY, with_weather
+from meterworks.runtime import checkpoint
 
 # A correlation or a line is reported only over at least this many days.
 MIN_DAYS = 11
@@ -85,7 +86,7 @@ def descriptive_analyses(analytic: DataFrame) -> DataFrame:
     def section(name: str, rows: DataFrame, label: Column | str, figure: str) -> DataFrame:
         return rows.select(F.lit(name), label, figure).toDF("section", "label", "figure")
 
-    totals = daily_totals(analytic, "heating_type")
+    totals = checkpoint(daily_totals(analytic, "heating_type"))
     return union_all(
         [
             section("seasonality", monthly_consumption(totals), month_label("month_no"), "mean_kwh"),

@@ -5,6 +5,7 @@ panel ``kpi``, also carry a ``display`` text with their unit. Each large input i
 table, from which all its panels are derived.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from meterworks.functions.stats import quotient
 from meterworks.operators.joins import union_all
 from meterworks.reports import consumption, hourly
 from meterworks.runtime import checkpoint, concurrently
+from meterworks.schemas import COMPLAINTS, FRAUD_CASES, HOURLY_READINGS, INCIDENTS, Table
 from meterworks.sources.outputs import Outputs
 
 # Length of the history that yearly figures are spread over.
@@ -118,6 +120,21 @@ def customer_relations(complaints: DataFrame, outputs: Outputs) -> DataFrame:
     )
 
 
+def headlines(
+    analytic: DataFrame, side_files: Mapping[Table, DataFrame], outputs: Outputs, years: int = YEARS
+) -> DataFrame:
+    """Write all three dashboards and return their headline figures with their display texts."""
+    builders = {
+        "operations": partial(operations, analytic, side_files[HOURLY_READINGS], side_files[INCIDENTS], outputs, years),
+        "finance": partial(finance, analytic, side_files[FRAUD_CASES], outputs, years),
+        "customer_relations": partial(customer_relations, side_files[COMPLAINTS], outputs),
+    }
+    return union_all(
+        figures.dropna(subset="display").select(F.lit(name).alias("dashboard"), "label", "figure", "display")
+        for name, figures in zip(builders, concurrently(outputs.spark, *builders.values()), strict=True)
+    )
+
+
 def _all_months(totals: DataFrame) -> DataFrame:
     """Monthly consumption with a row of nulls, not zeros, for a month without readings."""
     calendar = totals.sparkSession.range(1, 13, numPartitions=1).toDF("month_no")

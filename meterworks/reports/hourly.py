@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.calendar import hour_start
 from meterworks.functions.stats import quotient
+from meterworks.runtime import broadcast_if_small, never_broadcast
 from meterworks.schemas import READINGS, TOTAL_HOURLY_KWH
 
 # Rounding 24 hourly values and one daily value can explain a difference of this many kWh.
@@ -80,8 +81,10 @@ def reconcile_with_daily(hourly: DataFrame, readings: DataFrame, meters: DataFra
         .when(F.abs(F.col("hourly_kwh") - F.col("daily_kwh")) <= F.lit(ROUNDING_TOLERANCE), "agrees")
         .otherwise("differs")
     )
-    daily = readings.select(*READINGS.key, F.col("kwh").alias("daily_kwh"))
-    return days.join(daily, list(READINGS.key), "left").withColumn("verdict", verdict)
+    # Hourly data covers few days, so most readings can be dropped before they are shuffled.
+    covered = broadcast_if_small(hourly.select(F.col("ts").cast("date").alias("read_on")).distinct())
+    daily = readings.join(covered, "read_on", "left_semi").select(*READINGS.key, F.col("kwh").alias("daily_kwh"))
+    return days.join(never_broadcast(daily), list(READINGS.key), "left").withColumn("verdict", verdict)
 
 
 def _earliest_peak(load: str, time: str) -> Column:

@@ -17,6 +17,7 @@ from meterworks.schemas import (
     INCIDENTS,
     METERS,
     READINGS,
+    SIDE_TABLES,
     STORE_TABLES,
     WEATHER,
     Table,
@@ -112,6 +113,12 @@ def dashboard_customer_relations(spark: SparkSession, data_dir: str) -> DataFram
     return dashboards.customer_relations(complaints, Outputs.scratch(spark)).drop("display")
 
 
+def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of all three dashboards, each with the text that its card displays."""
+    side_files = {table: read_input(spark, data_dir, table) for table in SIDE_TABLES}
+    return dashboards.headlines(_analytic(spark, data_dir), side_files, Outputs.scratch(spark))
+
+
 def hourly_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean load per hour of the day and usage type."""
     return hourly.load_curve(read_input(spark, data_dir, HOURLY_READINGS), _analytic(spark, data_dir))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from meterworks.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -38,9 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def unique_name() -> str:
+    """A name for files and folders that starts with the time and never comes twice."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}Z_{uuid.uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{unique_name()}"
     Files(spark, folder).make_temporary_folder(folder)
     return folder
 
@@ -59,14 +65,15 @@ def written_aside(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Count a narrow join side and broadcast it if it is small; otherwise the join shuffles as usual.
 
-    Spark learns the size of a computed side only after it has begun to shuffle the other one, which is
-    the cost that this avoids.
+    Spark learns the size of a computed side only after it has begun to shuffle the other one. The side is
+    checkpointed for counting, unless ``bounded_by`` names a stored table with at least as many rows.
     """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    if bounded_by is None:
+        rows = bounded_by = checkpoint(rows)
+    return F.broadcast(rows) if bounded_by.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

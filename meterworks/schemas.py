@@ -81,6 +81,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def commented_schema(self) -> StructType:
+        return StructType([StructField(f.name, f.type, metadata={"comment": f.comment}) for f in self.fields])
+
     @property
     def text_key(self) -> str:
         """The identifier in the key."""
@@ -122,9 +126,7 @@ METERS = Table(
         Field("heating_type", TEXT, "How the site is heated", max_length=20, allowed=HEATING_TYPES),
         Field("meter_type", TEXT, "Remote or hand-read", required=True, max_length=20, allowed=METER_TYPES),
         Field("installed_on", DATE, "Day of installation"),
-        Field(
-            "contract_status", TEXT, "Running or ended", required=True, max_length=20, allowed=CONTRACT_STATUSES
-        ),
+        Field("contract_status", TEXT, "Running or ended", required=True, max_length=20, allowed=CONTRACT_STATUSES),
     ),
     key=("meter_id",),
     parent=CUSTOMERS,

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from meterworks.operators.joins import union_all
 from meterworks.schemas import STORE_TABLES, Table
@@ -20,9 +19,9 @@ def initialise(store: Store, source: Store | None = None, database: str = DEFAUL
         require_tables(source)
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for table in reversed(STORE_TABLES):
+    store.clear()
+    for table in STORE_TABLES:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{database}.{table.name}"})
-        store.rewrite(table, store.empty(table))
         _declare(store, table, database)
     require_tables(store, database)
 
@@ -55,7 +54,7 @@ def _declare(store: Store, table: Table, database: str) -> None:
         f"{database}.{table.name}",
         path=store.files.absolute(store.path(table)),
         source="parquet",
-        schema=StructType([StructField(f.name, f.type, metadata={"comment": f.comment}) for f in table.fields]),
+        schema=table.commented_schema,
         description=table.comment,
         recursiveFileLookup="true",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from meterworks.runtime import broadcast_if_small, checkpoint
+from meterworks.runtime import broadcast_if_small, written_aside
 from meterworks.schemas import COMPLAINTS, LINE_NO, Field, Table
 
 _DIALECT = {
@@ -33,12 +33,16 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.options(**_WRITE_OPTIONS).mode(mode).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False, keep_empty_text: bool = False
+) -> DataFrame:
     """Read a file or a folder of files. A different header or a malformed line fails the read.
 
-    ``multiline`` allows line breaks inside quotes, at the price that one file is one task.
+    ``multiline`` allows line breaks inside quotes, at the price that one file is one task. With
+    ``keep_empty_text``, a pair of quotes is empty text rather than null.
     """
-    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=multiline).csv(path)
+    null_marker = "\0" if keep_empty_text else ""
+    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=multiline, nullValue=null_marker).csv(path)
 
 
 def export_table(rows: DataFrame, folder: str, table: Table) -> None:
@@ -74,7 +78,7 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     split has to be ordered to learn how many records precede it.
     """
     split = ["_file", "_offset"]
-    scanned = checkpoint(
+    scanned = written_aside(
         lines.select(
             "*",
             F.col("_metadata.file_name").alias("_file"),

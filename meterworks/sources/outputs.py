@@ -41,7 +41,7 @@ class Outputs:
         return self.read_csv(name, rows.schema)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        return read_csv(self.spark, self.path(name), schema, multiline=True)
+        return read_csv(self.spark, self.path(name), schema, multiline=True, keep_empty_text=True)
 
     def report(self, name: str, figures: dict[str, Any] | DataFrame) -> None:
         """Log a job's headline figures, a handful of rows at most, and keep them in ``reports/<name>.json``."""

@@ -13,9 +13,16 @@ from meterworks.schemas import Table
 MONTH = "year_month"
 
 
-def read_parquet(spark: SparkSession, path: str, table: Table, months: Column | None = None) -> DataFrame:
-    """Read a table. ``months`` is a condition on ``MONTH`` that keeps other folders from being opened."""
+def read_parquet(
+    spark: SparkSession, path: str, table: Table, months: Column | None = None, label: str | None = None
+) -> DataFrame:
+    """Read a table, or open only some of its files.
+
+    ``months`` is a condition on ``MONTH``, and ``label`` selects the files that were written under it.
+    """
     rows = spark.read.schema(table.schema).parquet(path)
+    if label is not None:
+        rows = rows.where(F.col("_metadata.file_name").startswith(f"{label}-"))
     if months is not None and table.monthly_by:
         if MONTH not in rows.columns:
             rows = rows.withColumn(MONTH, year_month(table.monthly_by))
@@ -23,22 +30,26 @@ def read_parquet(spark: SparkSession, path: str, table: Table, months: Column |
     return rows.select(*table.columns)
 
 
-def write_parquet(rows: DataFrame, path: str, table: Table, mode: str) -> None:
-    """Write rows in the table's declared types and layout.
+def write_parquet(rows: DataFrame, path: str, table: Table, mode: str, label: str = "part") -> None:
+    """Write rows in the table's declared types and layout, to files whose names start with ``label``.
 
     Rebalancing merges small months and splits large ones into files of even size. Within a file, rows
     are sorted by zone and day so that lookups skip most row groups.
     """
-    typed = rows.select(
-        *(F.col(f.name).cast(f.type).alias(f.name, metadata={"comment": f.comment}) for f in table.fields)
-    )
+    typed = rows.selectExpr(*(f"CAST({f.name} AS {f.type.simpleString()}) AS {f.name}" for f in table.fields))
+    typed = typed.to(table.commented_schema)
     if table.monthly_by:
         laid_out = typed.withColumn(MONTH, year_month(table.monthly_by)).hint("rebalance", MONTH)
         writer = laid_out.sortWithinPartitions(MONTH, "zone_name", table.monthly_by).write.partitionBy(MONTH)
     else:
         writer = typed.write
-    # Under the default attempt number, this job would also commit the files that a killed one left behind.
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode(mode).parquet(path)
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.output.basename": label,
+        # Under the default attempt number, this job would also commit the files that a killed one left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    writer.options(**options).mode(mode).parquet(path)
 
 
 def months_of(rows: DataFrame, table: Table) -> list[int]:

@@ -4,12 +4,12 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from meterworks.runtime import unique_name
 from meterworks.sources.outputs import Outputs
 
 DEFAULT_VERSION = "1.0.0"
@@ -40,8 +40,7 @@ class Model:
 
 def save_model(outputs: Outputs, name: str, version: str, model: Model) -> str:
     """Save a model beside its predecessors and return its folder, relative to the output folder."""
-    saved_at = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
-    folder = f"{_version_folder(name, version)}/{saved_at}"
+    folder = f"{_version_folder(name, version)}/{unique_name()}"
     if model.pipeline is not None:
         model.pipeline.save(outputs.path(f"{folder}/pipeline"))
     manifest = {

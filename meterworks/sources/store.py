@@ -1,13 +1,11 @@
 """The store: customers, meters, weather and readings as Parquet tables in one folder."""
 
-import uuid
 from collections.abc import Collection, Iterable
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from meterworks.runtime import concurrently, scratch_folder, small_table
+from meterworks.runtime import concurrently, scratch_folder, small_table, unique_name
 from meterworks.schemas import STORE_TABLES, Table
 from meterworks.sources.files import Files
 from meterworks.sources.parquet import MONTH, read_parquet, write_parquet
@@ -24,6 +22,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        # Rejected rows, corrected values and the progress of the streaming load.
+        self.history = f"{self.root}/history"
         self._pending = f"{self.root}/_pending"
 
     def path(self, table: Table) -> str:
@@ -32,11 +32,11 @@ class Store:
     def has(self, table: Table) -> bool:
         return self.files.exists(self.path(table))
 
-    def read(self, table: Table, months: Column | None = None) -> DataFrame:
-        """The table as it is now, or only the monthly folders that meet the condition ``months``."""
+    def read(self, table: Table, months: Column | None = None, label: str | None = None) -> DataFrame:
+        """The table as it is now, or only the ``months`` that meet a condition, or the appends of a ``label``."""
         if self.files.exists(self._pending):
             raise RuntimeError(f"A rewrite of {self.root} is unfinished; wait for it or run its job again")
-        return read_parquet(self.spark, self.path(table), table, months)
+        return read_parquet(self.spark, self.path(table), table, months, label)
 
     def read_or_empty(self, table: Table, months: Column | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written is empty. Any other failure stays an error."""
@@ -45,22 +45,13 @@ class Store:
     def empty(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema.toDDL())
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as read back."""
-        before = self.read_or_empty(table)
-        write_parquet(rows, self.path(table), table, "append")
-        return self.added_since(table, before)
-
-    def added_since(self, table: Table, earlier_read: DataFrame) -> DataFrame:
-        """The rows appended after an earlier read of the table. They are those of the files it did not see."""
-        seen = set(earlier_read.inputFiles())
-        added = [unquote(file) for file in self.read_or_empty(table).inputFiles() if file not in seen]
-        return self.spark.read.schema(table.schema).parquet(*added) if added else self.empty(table)
+    def append(self, table: Table, rows: DataFrame, label: str = "part") -> None:
+        """Add rows to a table, in files whose names start with ``label`` and so tell which job wrote them."""
+        write_parquet(rows, self.path(table), table, "append", label)
 
     def copy_from(self, source: "Store", tables: Iterable[Table] = STORE_TABLES) -> None:
         """Add all rows of another store's tables, unchecked."""
-        copies = (partial(write_parquet, source.read(t), self.path(t), t, "append") for t in tables)
-        concurrently(self.spark, *copies)
+        concurrently(self.spark, *(partial(self.append, table, source.read(table)) for table in tables))
 
     def rewrite(self, table: Table, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given months only. They may be read from it.
@@ -71,7 +62,7 @@ class Store:
         self.recover()
         name = _folder_name(table)
         folders = [name] if months is None else [f"{name}/{MONTH}={month}" for month in months]
-        staged = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        staged = f"{self.root}/_staged/{unique_name()}"
         write_parquet(rows, f"{staged}/new/{name}", table, "errorifexists")
         for folder in folders:
             self.files.make_folder(f"{staged}/new/{folder}")
@@ -89,7 +80,17 @@ class Store:
                 if self.files.exists(live):
                     self.files.move(live, f"{self._pending}/old/{folder}")
                 self.files.move(new, live)
-        self.files.move(self._pending, f"{self.root}/_retired/{uuid.uuid4().hex}")
+        self._retire(self._pending)
+
+    def clear(self) -> None:
+        """Start afresh, with four empty tables and no history."""
+        for table in reversed(STORE_TABLES):
+            self.rewrite(table, self.empty(table))
+        if self.files.exists(self.history):
+            self._retire(self.history)
+
+    def _retire(self, folder: str) -> None:
+        self.files.move(folder, f"{self.root}/_retired/{unique_name()}")
 
 
 def working_copy(spark: SparkSession, root: str, tables: Iterable[Table] = STORE_TABLES) -> Store:

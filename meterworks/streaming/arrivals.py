@@ -5,10 +5,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.schemas import Table
+from meterworks.sources.files import Files
 
 
 def read_arrivals(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream the rows of a file, or of all files that are or will be under a folder, oldest file first."""
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"There is no {path} for {table.name} to arrive in")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

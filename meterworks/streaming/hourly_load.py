@@ -13,7 +13,9 @@ from meterworks.streaming.sinks import LiveTable
 ZONE_HOURLY_LOAD = "zone_name string, hour_start timestamp_ntz, n_values bigint, total_kwh decimal(18,3)"
 
 
-def zone_hourly_load(hourly: DataFrame, meters: DataFrame, result: LiveTable, every: str | None = None) -> StreamingQuery:
+def zone_hourly_load(
+    hourly: DataFrame, meters: DataFrame, result: LiveTable, every: str | None = None
+) -> StreamingQuery:
     """Per zone of the meter and hour, the number and total energy of distinct usable messages."""
     zones = meters.select("meter_id", "zone_name")
 

@@ -1,7 +1,6 @@
 """Loading readings into the store as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.energy import ROUNDED_KWH, valid_kwh_text
@@ -16,11 +15,14 @@ from meterworks.schemas import METERS, READINGS
 from meterworks.sources.store import Store
 from meterworks.streaming.sinks import start
 
+# Starts the names of the files that the stream adds to the store.
+STREAM_LABEL = "stream"
+
 
 def ingest_readings(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Run ``load_batch`` on a stream of delivered readings that arrive in ``line_no`` order."""
     store.recover()
-    return start(delivered, lambda batch, _: load_batch(store, batch), f"{store.root}/_stream_checkpoint", every)
+    return start(delivered, lambda batch, _: load_batch(store, batch), f"{store.history}/stream_checkpoint", every)
 
 
 def load_batch(store: Store, delivered: DataFrame) -> None:
@@ -38,4 +40,5 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
     audit_trail.record(store, audit_trail.QUARANTINE, READINGS, rejected, entry)
 
     firsts = keep_first(rows.where(~breaks_any(rules)).select(*delivered.columns), DAY_FIRST_KEY)
-    store.append(READINGS, firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti"))
+    new = firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti")
+    store.append(READINGS, new, STREAM_LABEL)

@@ -8,7 +8,7 @@ from meterworks.schemas import CUSTOMERS, METERS, RAW_READINGS, READINGS
 from meterworks.sources.inputs import read_delivery
 from meterworks.sources.store import Store, working_copy
 from meterworks.streaming.arrivals import read_arrivals
-from meterworks.streaming.ingestion import ingest_readings
+from meterworks.streaming.ingestion import STREAM_LABEL, ingest_readings
 from meterworks.streaming.live_results import LIVE_RESULTS
 from meterworks.streaming.profiles import PROFILE_COLUMNS
 
@@ -17,10 +17,9 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that streaming the delivery adds to a working copy, after its customers and meters."""
     store = working_copy(spark, data_dir, [CUSTOMERS, METERS, READINGS])
     load_delivery(store, read_delivery(spark, data_dir, [CUSTOMERS, METERS]))
-    before = store.read_or_empty(READINGS)
     delivered = read_arrivals(spark, Store(spark, data_dir).path(RAW_READINGS), RAW_READINGS)
     ingest_readings(delivered, store).awaitTermination()
-    return store.added_since(READINGS, before)
+    return store.read(READINGS, label=STREAM_LABEL)
 
 
 def stream_zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

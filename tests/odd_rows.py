@@ -113,7 +113,8 @@ def _delivery(rng: random.Random) -> dict[Table, list[tuple]]:
 
     tables = {
         schemas.RAW_CUSTOMERS: [
-            _customer(rng, customer_id, None) for customer_id in [*new_customers, "D0", "C0", "C0", None, None, "D" * 11]
+            _customer(rng, customer_id, None)
+            for customer_id in [*new_customers, "D0", "C0", "C0", None, None, "D" * 11]
         ],
         schemas.RAW_METERS: [
             _meter(rng, meter_id, new_customers + CUSTOMER_IDS, None)

@@ -53,7 +53,7 @@ def test_from_csv_files_to_answers(store, delivery, outputs, tmp_path, capsys, c
         "describe": {"out": outputs.root},
         "page": {"store": store.root, "table": "readings", "end": day(0)},
         "stats": {"store": store.root, "zone": ZONE},
-        "sql": {"store": store.root, "select": "FROM readings SELECT kwh WHERE read_on = :d", "parameters": f"d={day(0)}"},
+        "sql": {"store": store.root, "select": "FROM readings WHERE read_on = :d", "parameters": f"d={day(0)}"},
     }
     for command, options in questions.items():
         capsys.readouterr()

@@ -19,7 +19,8 @@ FEATURES = "meter_id string, is_fraud int, " + ", ".join(f"{name} double" for na
 
 
 def histories(spark, **values):
-    return frame(spark, READINGS, [(name, day(2 * n), x, None) for name, xs in values.items() for n, x in enumerate(xs)])
+    rows = [(name, day(2 * n), kwh, None) for name, history in values.items() for n, kwh in enumerate(history)]
+    return frame(spark, READINGS, rows)
 
 
 def scored(spark, *pairs):
@@ -128,7 +129,8 @@ def test_a_forest_scores_in_a_session_that_has_used_an_observation(spark, meter_
 def test_importance_goes_to_the_feature_that_tells_the_classes_apart(spark):
     rng = np.random.default_rng(0)
     rows = [(f"M{n}", int(n < 20), rng.random(), rng.random(), rng.random(), float(n), None) for n in range(100)]
-    ranked = tuples(forest.feature_importance(small_table(spark, rows, FEATURES), 30), "rank_no", "feature", "importance")
+    importance = forest.feature_importance(small_table(spark, rows, FEATURES), n_trees=30)
+    ranked = tuples(importance, "rank_no", "feature", "importance")
     assert (ranked[0][:2], ranked[-1]) == ((1, "cv"), (5, "n_zero", 0))
     assert sum(row[2] for row in ranked) == pytest.approx(1)
 

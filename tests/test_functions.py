@@ -38,10 +38,9 @@ def test_delivered_energy_is_rounded_from_its_exact_text(spark):
 
 def test_anything_but_a_plausible_number_is_invalid(spark):
     # Garbled values, made up for the test.
-    texts = [None, "", " ", ".", "-1", "-1e-400", "NaN", "inf", "1d", "0x1p3", "1,5", "4\n", "\t4", "٤", "1e12", "1e999"]
-    assert applied(spark, valid_kwh_text(X), [*texts, "1000000000000.0"], "string") == dict.fromkeys(
-        [*texts, "1000000000000.0"]
-    )
+    texts = [None, "", " ", ".", "-1", "-1e-400", "NaN", "inf", "1d", "0x1p3", "1,5", "4\n", "\t4", "٤"]
+    texts += ["1e12", "1e999", "1000000000000.0"]
+    assert applied(spark, valid_kwh_text(X), texts, "string") == dict.fromkeys(texts)
 
 
 def test_degree_days_round_ties_to_even_and_are_zero_without_a_temperature(spark):

@@ -42,8 +42,8 @@ def test_a_stopped_load_keeps_finished_tables_and_a_rerun_completes_it(store, de
     assert [store.read(table).count() for table in DELIVERY] == [1, 1, 1, 1]
 
     loaded = load_delivery(store, delivery)
-    assert loaded[CUSTOMERS].counts == Counts(3, n_repeated=0, n_skipped=1, n_rejected=2, n_inserted=0, n_filled=0)
-    assert loaded[READINGS].counts == Counts(4, n_repeated=1, n_skipped=1, n_rejected=1, n_inserted=1, n_filled=1)
+    assert loaded.counts[CUSTOMERS] == Counts(3, n_repeated=0, n_skipped=1, n_rejected=2, n_inserted=0, n_filled=0)
+    assert loaded.counts[READINGS] == Counts(4, n_repeated=1, n_skipped=1, n_rejected=1, n_inserted=1, n_filled=1)
     assert tuples(store.read(READINGS)) == [("M", day(0), 4, ZONE), ("M", day(40), 4, None)]
     quarantined = audit_trail.recorded(store, audit_trail.QUARANTINE, METERS, "line_no bigint, reasons string")
     assert tuples(quarantined) == [(2, "zone_name:not_listed, customer_id:unknown")]

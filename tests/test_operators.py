@@ -69,7 +69,8 @@ def anomaly_scores(spark, points, partitions=1, **options):
 
 
 def test_outliers_score_highest_whatever_the_partitioning(spark):
-    points = [(9.0, 9.0), (0.0, -12.0), (0.1, 0.1), (0.1, 0.1), *np.random.default_rng(0).normal(size=(400, 2)).tolist()]
+    crowd = np.random.default_rng(0).normal(size=(400, 2)).tolist()
+    points = [(9.0, 9.0), (0.0, -12.0), (0.1, 0.1), (0.1, 0.1), *crowd]
     scores = anomaly_scores(spark, points, n_trees=60)
     assert set(np.argsort(scores)[-2:]) == {0, 1}
     assert scores[2] == scores[3] < 0.5

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from meterworks.reports import analytic, consumption, dashboards, hourly, lookups
+from meterworks.reports import analytic, consumption, dashboards, hourly, lookups, queries
 from meterworks.runtime import small_table
 from meterworks.schemas import COMPLAINTS, CUSTOMERS, HOURLY_READINGS, INCIDENTS, METERS, READINGS, WEATHER
 from meterworks.sources.store import Store, working_copy
@@ -54,8 +54,8 @@ def test_the_earliest_of_equal_hours_is_the_peak(spark):
 
 def test_the_operations_dashboard_writes_its_panels_and_displays_its_kpis(spark, tmp_path, outputs):
     store = one_meter_store(spark, tmp_path / "data", {0: 15, 190: 12}, [0, 190])
-    incidents = frame(spark, INCIDENTS, [(None,) * 7] * 5)
-    figures = dashboards.operations(analytic.analytic_view(store), frame(spark, HOURLY_READINGS, []), incidents, outputs)
+    messages, incidents = frame(spark, HOURLY_READINGS, []), frame(spark, INCIDENTS, [(None,) * 7] * 5)
+    figures = dashboards.operations(analytic.analytic_view(store), messages, incidents, outputs)
 
     assert dict(tuples(figures.where("panel = 'kpi'"), "label", "display")) == {
         "peak_hour": "n/a",
@@ -77,6 +77,21 @@ def test_an_unrated_complaint_counts_in_the_share_but_not_in_the_mean(spark, out
     }
 
 
+def test_headlines_without_data_say_so(spark, empty_dir):
+    assert tuples(queries.dashboard_headlines(spark, empty_dir)) == [
+        ("customer_relations", "complaints", 0, "0 complaints"),
+        ("customer_relations", "dissatisfied_pct", None, "n/a"),
+        ("customer_relations", "mean_rating", None, "n/a"),
+        ("finance", "annual_gwh", 0, "0.0 GWh/year"),
+        ("finance", "fraud_cases", 0, "0 cases"),
+        ("finance", "industrial_pct", None, "n/a"),
+        ("operations", "electric_correlation", None, "n/a"),
+        ("operations", "incidents_per_year", 0, "0 incidents/year"),
+        ("operations", "peak_hour", None, "n/a"),
+        ("operations", "winter_uplift_pct", None, "n/a"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("table", "arguments"),
     [

@@ -36,7 +36,7 @@ def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
 def test_a_side_is_broadcast_only_up_to_its_bound(spark, n_rows, is_broadcast):
-    with settings(spark, AS_IF_LARGE):
-        joined = spark.range(100).join(runtime.broadcast_if_small(spark.range(n_rows), max_rows=10), "id")
+    with settings(spark, AS_IF_LARGE), mock.patch.object(runtime, "MAX_BROADCAST_ROWS", 10):
+        joined = spark.range(100).join(runtime.broadcast_if_small(spark.range(n_rows)), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
         assert joined.count() == n_rows

@@ -1,6 +1,7 @@
 """Streams must end in the result of one batch over all rows, however they are cut and stopped."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from meterworks.sources.files import Files
 from meterworks.sources.inputs import read_delivery
 from meterworks.sources.store import Store, working_copy
 from meterworks.streaming.arrivals import read_arrivals
-from meterworks.streaming.ingestion import ingest_readings
+from meterworks.streaming.ingestion import STREAM_LABEL, ingest_readings
 from meterworks.streaming.live_results import LIVE_RESULTS
 from tests.helpers import assert_same_rows, duckdb_over, stop_at_call, tuples
 
@@ -27,6 +28,12 @@ def deliver(folder, file_no, rows):
     os.utime(file, (file.stat().st_atime, file.stat().st_mtime + file_no))
 
 
+def forget_batch(checkpoint, batch_no):
+    """As if the job had been killed after writing its latest batch but before Spark had noted that."""
+    for note in (checkpoint / "commits").glob(f"*{batch_no}*"):
+        note.unlink()
+
+
 @pytest.mark.parametrize("name", LIVE_RESULTS)
 def test_a_live_result_survives_disorder_stops_and_repeated_batches(spark, odd_dir, tmp_path, name):
     live, store = LIVE_RESULTS[name], Store(spark, odd_dir)
@@ -42,9 +49,7 @@ def test_a_live_result_survives_disorder_stops_and_repeated_batches(spark, odd_d
     with stop_at_call(Files, "commit_text", 3):
         run()
     run()
-    # As if the job had been killed after writing batch 2 but before Spark had noted that.
-    for note in (result / "checkpoint" / "commits").glob("*2*"):
-        note.unlink()
+    forget_batch(result / "checkpoint", 2)
     deliver(arrivals, 3, cuts[2])
 
     expected = duckdb_over(odd_dir).sql(statement(name)).to_arrow_table()
@@ -54,7 +59,6 @@ def test_a_live_result_survives_disorder_stops_and_repeated_batches(spark, odd_d
 def test_streamed_readings_are_stored_and_quarantined_once(spark, odd_dir, tmp_path):
     store = working_copy(spark, odd_dir)
     load_delivery(store, read_delivery(spark, odd_dir, [CUSTOMERS, METERS]))
-    before = store.read(READINGS)
     rows = pq.read_table(f"{odd_dir}/raw_readings.parquet").sort_by("line_no")
     for file_no, part in enumerate(np.array_split(np.arange(len(rows)), 3)):
         deliver(tmp_path / "arrivals", file_no, rows.take(part))
@@ -62,12 +66,14 @@ def test_streamed_readings_are_stored_and_quarantined_once(spark, odd_dir, tmp_p
     def run():
         ingest_readings(read_arrivals(spark, str(tmp_path / "arrivals"), RAW_READINGS, 1), store).awaitTermination()
 
-    with stop_at_call(Store, "added_since", 2):
+    with stop_at_call(Store, "append", 2):
         run()
     run()
+    forget_batch(Path(store.history, "stream_checkpoint"), 2)
+    run()
 
     expected = duckdb_over(odd_dir).sql(statement("streamed_readings")).to_arrow_table()
-    assert_same_rows(store.added_since(READINGS, before).toArrow(), expected)
+    assert_same_rows(store.read(READINGS, label=STREAM_LABEL).toArrow(), expected)
     rejected = tuples(audit_trail.recorded(store, audit_trail.QUARANTINE, READINGS, "line_no bigint, reasons string"))
     assert len(rejected) == len(dict(rejected))
     assert {"meter_id:unknown", "read_on:missing", "zone_name:not_listed", "kwh:too_large"} <= {
