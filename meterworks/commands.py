@@ -23,7 +23,7 @@ from meterworks.ingest.corrections import upsert_corrections
 from meterworks.ingest.deletion import cascade_delete
 from meterworks.ingest.load import load_delivery
 from meterworks.operators.paging import DEFAULT_PAGE_SIZE
-from meterworks.plans.publishing import publish_from_store
+from meterworks.plans.publishing import publish_models
 from meterworks.plans.refresh import daily_refresh
 from meterworks.plans.scoring import forecast_next_day, score_fleet
 from meterworks.reports import analytic, consumption, dashboards, lookups
@@ -130,7 +130,8 @@ def publish(
     store: Store, side_files: str, out: Outputs, version: str = DEFAULT_VERSION, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Measure, refit and save the fraud and demand models, and write their card."""
-    return publish_from_store(store, _cases(store, side_files), out, version, cutoff)
+    days = forecast_features(demand_series(analytic.analytic_view(store)))
+    return publish_models(labelled_features(store, _cases(store, side_files)), days, out, version, cutoff)
 
 
 def refresh(

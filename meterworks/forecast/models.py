@@ -50,11 +50,10 @@ def boosted_forecast(training: DataFrame, test: DataFrame, iterations: int = BOO
 
 def forest_forecast(training: DataFrame, test: DataFrame, n_trees: int = forests.N_TREES) -> DataFrame:
     """The test days with the ``forecast_mwh`` of a random forest that tries all features at each split."""
-    n_days = training.count()
-    if not n_days:
+    if training.isEmpty():
         return _no_forecast(test)
     estimator = ForestRegressor(labelCol="mwh", numTrees=n_trees, featureSubsetStrategy="all", seed=SEED)
-    forest = forests.fit_forest(estimator, forests.reproducible_layout(training, "read_on", n_days), FEATURES)
+    forest = forests.fit_forest(estimator, training, "read_on", FEATURES)
     return forests.with_forest_prediction(test, forest, "forecast_mwh")
 
 

@@ -26,8 +26,10 @@ from meterworks.sources.store import Store, working_copy
 
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, refit and save both models, and return their model card."""
-    cases = read_input(spark, data_dir, FRAUD_CASES)
-    return publishing.publish_from_store(Store(spark, data_dir), cases, Outputs.scratch(spark))
+    store = Store(spark, data_dir)
+    meters = labelled_features(store, read_input(spark, data_dir, FRAUD_CASES))
+    days = forecast_features(demand_series(analytic_view(store)))
+    return publishing.publish_models(meters, days, Outputs.scratch(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

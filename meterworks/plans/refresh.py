@@ -50,7 +50,7 @@ def daily_refresh(
         days = forecast_features(demand_series(analytic))
         check(export_forecast(days, outputs, cutoff), "forecast_mwh")
     with run.stage("publish_models", CARD_OUTPUT) as check:
-        check(publish_models(meters, out_of_fold, days, outputs, version, cutoff), "n_train")
+        check(publish_models(meters, days, outputs, version, cutoff, out_of_fold), "n_train")
     return small_table(store.spark, run.controls, "stage_no int, job_name string, n_rows bigint, control_total double")
 
 

@@ -57,7 +57,7 @@ def operations(
         _panel("incident_types", incident_types, "incident_type", "count"),
         _kpis(hourly.peak_hour(curve), _kpi("peak_hour", F.max("peak_hour"), " h")),
         _kpis(months, _kpi("winter_uplift_pct", uplift_pct, "%", signed=True)),
-        _kpis(electric, _kpi("electric_correlation", F.max("correlation"), " r", decimals=2, signed=True)),
+        _kpis(electric, _kpi("electric_correlation", F.max("correlation"), " (Pearson r)", decimals=2, signed=True)),
         _kpis(incident_types, _kpi("incidents_per_year", F.floor(_row_count() / years), " incidents/year")),
     )
 

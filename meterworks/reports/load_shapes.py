@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.domain import SEED
 from meterworks.functions.stats import mean, varies
-from meterworks.operators.forests import reproducible_layout
+from meterworks.operators.layout import reproducible_layout
 from meterworks.reports.hourly import usable_messages
 from meterworks.runtime import checkpoint
 

@@ -1,5 +1,7 @@
 """Move the tables of a folder into another form of storage and show what arrives there."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from meterworks.runtime import checkpoint, scratch_folder
 from meterworks.schemas import COMPLAINTS, HOURLY_READINGS, INCIDENTS, RAW_READINGS, READINGS, Table
 from meterworks.sources import catalog
 from meterworks.sources.csv_files import export_table, import_table
-from meterworks.sources.database import embedded_database
+from meterworks.sources.database import Database, embedded_database
 from meterworks.sources.inputs import read_input
 from meterworks.sources.store import Store
 
@@ -45,9 +47,12 @@ def csv_incidents_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _through_csv(spark, data_dir, INCIDENTS)
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all readings to an embedded database, and count per zone and month what is read back."""
-    with embedded_database(spark) as database:
+def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Append all readings to a new database table, and count per zone and month what is read back.
+
+    Without connection settings, the database is an embedded one that only this process sees.
+    """
+    with nullcontext(database) if database else embedded_database(spark) as database:
         database.create_table(READINGS)
         database.append(READINGS, Store(spark, data_dir).read(READINGS))
         by_month = database.read(READINGS).groupBy("zone_name", month_start("read_on").alias("month_start"))

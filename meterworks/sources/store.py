@@ -22,7 +22,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
-        # Rejected rows, corrected values and the progress of the streaming load.
+        # The counts of each load, rejected rows, corrected values and the progress of the streaming load.
         self.history = f"{self.root}/history"
         self._pending = f"{self.root}/_pending"
 

@@ -12,7 +12,8 @@ def read_arrivals(spark: SparkSession, path: str, table: Table, files_per_batch:
     """Stream the rows of a file, or of all files that are or will be under a folder, oldest file first."""
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"There is no {path} for {table.name} to arrive in")
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    # By default, Spark passes over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern. A pattern with one alternative also admits a single file.

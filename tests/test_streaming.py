@@ -51,6 +51,7 @@ def test_a_live_result_survives_disorder_stops_and_repeated_batches(spark, odd_d
     run()
     forget_batch(result / "checkpoint", 2)
     deliver(arrivals, 3, cuts[2])
+    os.utime(arrivals / "3.parquet", (0, 0))
 
     expected = duckdb_over(odd_dir).sql(statement(name)).to_arrow_table()
     assert_same_rows(run().select(*expected.column_names).toArrow(), expected)
