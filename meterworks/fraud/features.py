@@ -28,21 +28,27 @@ def ratio_of_means(total: Column, count: Column, base_total: Column, base_count:
     return quotient(total * base_count, base_total * count)
 
 
-def meter_profiles(readings: DataFrame, end_readings: int = END_READINGS) -> DataFrame:
-    """Per meter: mean, sample deviation, zeros and number of its energy values, and its ``drop_ratio``.
+def with_ends(readings: DataFrame, end_readings: int = END_READINGS) -> DataFrame:
+    """Mark the first readings of each meter as ``is_early`` and its last as ``is_late``.
 
-    That is the mean of its last readings over the mean of its first. They are counted in rows, with or
-    without a value, and the two ends may overlap. A meter has one row per day, so the calendar bounds each
-    window; the aggregate reuses the window's shuffle.
+    They are counted in rows, with or without a value, and the two ends may overlap. A meter has one row per
+    day, so the calendar bounds each window, and an aggregate per meter can reuse its shuffle.
     """
-    kwh = F.col("kwh")
     in_time = Window.partitionBy("meter_id").orderBy("read_on")
     position = F.row_number().over(in_time)
     n_rows = F.count("*").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = readings.select("meter_id", "kwh", position.alias("position"), n_rows.alias("n_rows"))
-    early = F.when(F.col("position") <= end_readings, kwh)
-    late = F.when(F.col("position") > F.col("n_rows") - end_readings, kwh)
-    return placed.groupBy("meter_id").agg(
+    return readings.withColumns({"is_early": position <= end_readings, "is_late": position > n_rows - end_readings})
+
+
+def meter_profiles(readings: DataFrame, end_readings: int = END_READINGS) -> DataFrame:
+    """Per meter: mean, sample deviation, zeros and number of its energy values, and its ``drop_ratio``.
+
+    That is the mean of its last readings over the mean of its first.
+    """
+    kwh = F.col("kwh")
+    early, late = F.when(F.col("is_early"), kwh), F.when(F.col("is_late"), kwh)
+    per_meter = with_ends(readings, end_readings).groupBy("meter_id")
+    return per_meter.agg(
         mean(kwh).alias("mean_kwh"),
         F.stddev_samp(kwh).alias("std_kwh"),
         F.count_if(kwh == 0).alias("n_zero"),

@@ -15,7 +15,7 @@ from meterworks.functions.stats import correlation, mean, quotient, slope
 from meterworks.operators.joins import union_all
 from meterworks.operators.medians import medians
 from meterworks.reports.analytic import ZONE_DAY, with_weather
-from meterworks.runtime import checkpoint
+from meterworks.runtime import checkpoint, concurrently
 
 # A correlation or a line is reported only over at least this many days.
 MIN_DAYS = 11
@@ -86,12 +86,16 @@ def descriptive_analyses(analytic: DataFrame) -> DataFrame:
     def section(name: str, rows: DataFrame, label: Column | str, figure: str) -> DataFrame:
         return rows.select(F.lit(name), label, figure).toDF("section", "label", "figure")
 
-    totals = checkpoint(daily_totals(analytic, "heating_type"))
+    totals, typical = concurrently(
+        analytic.sparkSession,
+        lambda: checkpoint(daily_totals(analytic, "heating_type")),
+        lambda: median_consumption(analytic),
+    )
     return union_all(
         [
             section("seasonality", monthly_consumption(totals), month_label("month_no"), "mean_kwh"),
             section("cold_effect", heating_correlation(totals), "heating_type", "correlation"),
-            median_consumption(analytic).withColumnRenamed("median", "figure"),
+            typical.withColumnRenamed("median", "figure"),
         ]
     )
 

@@ -130,7 +130,7 @@ def headlines(
         "customer_relations": partial(customer_relations, side_files[COMPLAINTS], outputs),
     }
     return union_all(
-        figures.dropna(subset="display").select(F.lit(name).alias("dashboard"), "label", "figure", "display")
+        figures.dropna(subset="display").select(F.lit(name).alias("dashboard"), "*")
         for name, figures in zip(builders, concurrently(outputs.spark, *builders.values()), strict=True)
     )
 

@@ -51,16 +51,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch folder that goes at the end of the block, for applications that never end."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).remove_temporary_folder(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, onto shared storage, so that later steps survive the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written_aside(rows: DataFrame) -> DataFrame:
+def written_aside(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for large tables: Parquet is smaller, and later steps read only what they need."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{scratch or scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -35,6 +35,12 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove early a folder from ``make_temporary_folder``. Any other folder is refused."""
+        if not self._system.cancelDeleteOnExit(self._path(folder)):
+            raise PermissionError(f"{folder} is not a temporary folder of this application")
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(target):

@@ -10,7 +10,7 @@ from meterworks.ingest.load import flag_orphans, stored_keys_near
 from meterworks.operators.dedup import keep_first
 from meterworks.operators.rules import breaks_any, reasons
 from meterworks.quality.constraints import load_rules
-from meterworks.runtime import written_aside
+from meterworks.runtime import short_lived_folder, written_aside
 from meterworks.schemas import METERS, READINGS
 from meterworks.sources.store import Store
 from meterworks.streaming.sinks import start
@@ -32,13 +32,14 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
     store's own keys tell what has been seen, so no row is too late and a repeated batch adds nothing.
     """
     parsed = delivered.withColumn("kwh", valid_kwh_text("kwh").cast(ROUNDED_KWH))
-    rows = written_aside(flag_orphans(parsed, READINGS, store.read_or_empty(METERS)))
     rules = load_rules(READINGS)
+    with short_lived_folder(store.spark, "batch") as scratch:
+        rows = written_aside(flag_orphans(parsed, READINGS, store.read_or_empty(METERS)), scratch)
 
-    rejected = rows.where(breaks_any(rules)).select(*delivered.columns, reasons(rules).alias("reasons"))
-    entry = rejected.agg(audit_trail.fingerprint(rejected.columns)).first()[0]
-    audit_trail.record(store, audit_trail.QUARANTINE, READINGS, rejected, entry)
+        rejected = rows.where(breaks_any(rules)).select(*delivered.columns, reasons(rules).alias("reasons"))
+        entry = rejected.agg(audit_trail.fingerprint(rejected.columns)).first()[0]
+        audit_trail.record(store, audit_trail.QUARANTINE, READINGS, rejected, entry)
 
-    firsts = keep_first(rows.where(~breaks_any(rules)).select(*delivered.columns), DAY_FIRST_KEY)
-    new = firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti")
-    store.append(READINGS, new, STREAM_LABEL)
+        firsts = keep_first(rows.where(~breaks_any(rules)).select(*delivered.columns), DAY_FIRST_KEY)
+        new = firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti")
+        store.append(READINGS, new, STREAM_LABEL)

@@ -15,12 +15,16 @@ from meterworks.streaming.sinks import LiveTable
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A streaming job, the columns that it keeps, the table that it follows and the store tables it needs."""
+    """A streaming job, the columns that it keeps, the table that it follows and the store tables it needs.
+
+    ``state_columns`` are kept only for the next batch and are not part of the result.
+    """
 
     job: Callable[..., StreamingQuery]
     ddl: str
     follows: Table
     looks_up: tuple[Table, ...] = ()
+    state_columns: tuple[str, ...] = ()
 
     def run(
         self, arrivals: str, store: Store, folder: str, every: str | None = None, files_per_batch: int | None = None
@@ -29,7 +33,7 @@ class LiveResult:
         result = LiveTable(store.spark, folder, self.ddl)
         stream = read_arrivals(store.spark, arrivals, self.follows, files_per_batch)
         self.job(stream, *map(store.read, self.looks_up), result, every).awaitTermination()
-        return result.read()
+        return result.read().drop(*self.state_columns)
 
 
 LIVE_RESULTS = {
@@ -39,5 +43,7 @@ LIVE_RESULTS = {
         hourly_load.zone_hourly_load, hourly_load.ZONE_HOURLY_LOAD, HOURLY_READINGS, (METERS,)
     ),
     "meter_sessions": LiveResult(sessions.meter_sessions, sessions.METER_SESSIONS, HOURLY_READINGS),
-    "meter_profiles": LiveResult(profiles.meter_profiles, profiles.METER_PROFILES, READINGS),
+    "meter_profiles": LiveResult(
+        profiles.meter_profiles, profiles.METER_PROFILES, READINGS, state_columns=profiles.SUMMARY_COLUMNS
+    ),
 }

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.fraud.features import END_READINGS, ratio_of_means
+from meterworks.fraud.features import END_READINGS, ratio_of_means, with_ends
 from meterworks.functions.energy import hundredths
 from meterworks.streaming.sinks import LiveTable
 
-PROFILE_COLUMNS = ("meter_id", "last_on", "n_days", "n_zero", "mean_kwh", "std_kwh", "drop_ratio")
-
 # Beside its profile a meter keeps a summary of fixed size: exact sums in hundredths of a kWh, and in ``ends``
 # its earliest and latest readings.
+SUMMARY_COLUMNS = ("total", "squares", "ends")
 METER_PROFILES = (
     "meter_id string, last_on date, n_days bigint, n_zero bigint, mean_kwh double, std_kwh double, "
     "drop_ratio double, total bigint, squares decimal(30,0), ends array<struct<read_on: date, value: bigint>>"
@@ -26,23 +25,26 @@ def meter_profiles(readings: DataFrame, result: LiveTable, every: str | None = N
 def extend_profiles(profiles: DataFrame, readings: DataFrame) -> DataFrame:
     """Add readings in any order; a late one takes its place by date, also among a meter's first.
 
-    A meter has one reading per day, so the calendar bounds what is collected for it from a batch.
+    Only the two ends of a batch can reach the ends of a meter's history, so no list ever holds more than four
+    times ``END_READINGS``.
     """
     value = F.col("value")
+    at_an_end = F.when(F.col("is_early") | F.col("is_late"), F.struct("read_on", "value"))
     added = (
-        readings.withColumn("value", hundredths(F.col("kwh")))
+        with_ends(readings)
+        .withColumn("value", hundredths(F.col("kwh")))
         .groupBy("meter_id")
         .agg(
             F.count(value).alias("n_days"),
             F.count_if(value == 0).alias("n_zero"),
             F.sum(value).alias("total"),
             F.sum((value * value).cast("decimal(18,0)")).alias("squares"),
-            F.sort_array(F.collect_list(F.struct("read_on", "value"))).alias("ends"),
+            F.collect_list(at_an_end).alias("ends"),
         )
     )
     merged = (
         profiles.select(*added.columns)
-        .union(_keep_ends(added))
+        .union(added)
         .groupBy("meter_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_days", "n_zero", "total", "squares")),

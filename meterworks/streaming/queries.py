@@ -10,7 +10,6 @@ from meterworks.sources.store import Store, working_copy
 from meterworks.streaming.arrivals import read_arrivals
 from meterworks.streaming.ingestion import STREAM_LABEL, ingest_readings
 from meterworks.streaming.live_results import LIVE_RESULTS
-from meterworks.streaming.profiles import PROFILE_COLUMNS
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def stream_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_meter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's fraud profile."""
-    return _replay(spark, data_dir, "meter_profiles").select(*PROFILE_COLUMNS)
+    return _replay(spark, data_dir, "meter_profiles")
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_an_unrated_complaint_counts_in_the_share_but_not_in_the_mean(spark, out
 
 
 def test_headlines_without_data_say_so(spark, empty_dir):
-    assert tuples(queries.dashboard_headlines(spark, empty_dir)) == [
+    assert tuples(queries.dashboard_headlines(spark, empty_dir).drop("panel")) == [
         ("customer_relations", "complaints", 0, "0 complaints"),
         ("customer_relations", "dissatisfied_pct", None, "n/a"),
         ("customer_relations", "mean_rating", None, "n/a"),

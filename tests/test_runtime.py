@@ -29,9 +29,16 @@ def test_a_local_session_gets_a_folder_of_its_own():
     session.sparkContext.setCheckpointDir.assert_called_once_with(runtime.shared_folder(session))
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
+def test_only_folders_that_the_application_made_can_be_removed(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
-        Files(spark, str(tmp_path)).make_temporary_folder(str(tmp_path))
+        files.make_temporary_folder(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.remove_temporary_folder(str(tmp_path))
+    with runtime.short_lived_folder(spark, "test") as own:
+        assert runtime.written_aside(spark.range(3), own).count() == 3
+    assert tmp_path.exists()
+    assert not Path(own).exists()
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
