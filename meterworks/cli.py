@@ -40,6 +40,7 @@ _OPTIONS = {
     "multiline": {"action": "store_true", "help": "CSV fields may hold line breaks"},
     "incremental": {"action": "store_true", "help": "add only the missing rows"},
     "create": {"action": "store_true", "help": "create the database tables first"},
+    "source_names": {"action": "store_true", "help": "the database names tables and columns as the CSV files do"},
     "customer_ids": {"help": "CSV file with the single column customer_id"},
     "meter_ids": {"help": "CSV file with the single column meter_id"},
     "url": {"help": "JDBC URL"},

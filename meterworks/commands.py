@@ -27,7 +27,17 @@ from meterworks.plans.publishing import publish_models
 from meterworks.plans.refresh import daily_refresh
 from meterworks.plans.scoring import forecast_next_day, score_fleet
 from meterworks.reports import analytic, consumption, dashboards, lookups
-from meterworks.schemas import FRAUD_CASES, METERS, RAW_READINGS, READINGS, SIDE_TABLES, STORE_TABLES, WEATHER, Table
+from meterworks.schemas import (
+    FRAUD_CASES,
+    METERS,
+    RAW_READINGS,
+    READINGS,
+    SIDE_TABLES,
+    STORE_TABLES,
+    WEATHER,
+    Table,
+    under_source_names,
+)
 from meterworks.sources import catalog
 from meterworks.sources.csv_files import read_csv
 from meterworks.sources.database import Database
@@ -69,23 +79,34 @@ def delete(store: Store, customer_ids: str | None = None, meter_ids: str | None
 
 
 def to_database(
-    store: Store, url: str, properties: str | None = None, tables: Sequence[Table] = STORE_TABLES, create: bool = False
+    store: Store,
+    url: str,
+    properties: str | None = None,
+    tables: Sequence[Table] = STORE_TABLES,
+    source_names: bool = False,
+    create: bool = False,
 ) -> None:
     """Append the store's rows that a relational database lacks."""
     database = _database(store.spark, url, properties)
     for table in tables:
+        remote = under_source_names(table) if source_names else table
         if create:
-            database.create_table(table)
-        database.append(table, store.read(table))
+            database.create_table(remote)
+        database.append(remote, store.read(table).toDF(*remote.columns))
 
 
 def from_database(
-    store: Store, url: str, properties: str | None = None, tables: Sequence[Table] = STORE_TABLES
+    store: Store,
+    url: str,
+    properties: str | None = None,
+    tables: Sequence[Table] = STORE_TABLES,
+    source_names: bool = False,
 ) -> None:
     """Replace the store's tables with those of a relational database."""
     database = _database(store.spark, url, properties)
     for table in tables:
-        store.rewrite(table, database.read(table))
+        remote = under_source_names(table) if source_names else table
+        store.rewrite(table, database.read(remote).toDF(*table.columns))
 
 
 def build_analytic(store: Store, out: Outputs, incremental: bool = False) -> None:

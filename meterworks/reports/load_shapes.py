@@ -1,6 +1,9 @@
 """Behavioural peer groups: meters clustered by when in the day they use their energy."""
 
-from pyspark.ml.clustering import KMeans
+import math
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +12,15 @@ from meterworks.domain import SEED
 from meterworks.functions.stats import mean, varies
 from meterworks.operators.layout import reproducible_layout
 from meterworks.reports.hourly import usable_messages
-from meterworks.runtime import checkpoint
+from meterworks.runtime import checkpoint, concurrently
 
 N_CLUSTERS = 5
 MAX_ITERATIONS = 300
 NIGHT_HOURS = 6
 
+# A single start often spends its clusters on a few meters with spikes, so the best of several is kept.
+STARTS = ("k-means||", "k-means||", "random", "random")
+
 _HOURS = [f"hour_{hour}" for hour in range(24)]
 
 
@@ -39,8 +45,7 @@ def cluster_load_shapes(hourly: DataFrame, n_clusters: int = N_CLUSTERS, seed: i
     if shapes_differ:
         assembler = VectorAssembler(inputCols=_HOURS, outputCol="features")
         points = assembler.transform(reproducible_layout(shapes, "meter_id", n_meters))
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster_no")
-        assigned = k_means.fit(points).transform(points)
+        assigned = _tightest_clustering(points, n_clusters, seed).transform(points)
     else:
         assigned = shapes.withColumn("cluster_no", F.lit(0))
 
@@ -53,3 +58,12 @@ def cluster_load_shapes(hourly: DataFrame, n_clusters: int = N_CLUSTERS, seed: i
         "cluster_no",
         sq_distance.alias("sq_distance"),
     )
+
+
+def _tightest_clustering(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
+    """Costs that differ only by rounding count as equal, so that a rerun prefers the same start."""
+    k_means = partial(KMeans, k=n_clusters, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster_no")
+    fits = (partial(k_means(initMode=mode, seed=seed + n).fit, points) for n, mode in enumerate(STARTS))
+    models = concurrently(points.sparkSession, *fits)
+    lowest_cost = min(model.summary.trainingCost for model in models)
+    return next(model for model in models if math.isclose(model.summary.trainingCost, lowest_cost, abs_tol=1e-12))

@@ -270,3 +270,15 @@ FRAUD_CASES = Table(
 )
 
 SIDE_TABLES = (HOURLY_READINGS, INCIDENTS, COMPLAINTS, FRAUD_CASES)
+
+
+def under_source_names(table: Table) -> Table:
+    """A store table as the source systems' own database names it: like their files, with the same columns."""
+    delivered = DELIVERED[table]
+    names = dict(zip(delivered.columns[1:], delivered.csv_header.split(","), strict=True)) | {"hdd": "dju_chauffage"}
+    return Table(
+        delivered.csv_name.removesuffix(".csv"),
+        table.comment,
+        tuple(replace(field, name=names[field.name]) for field in table.fields),
+        key=tuple(names[name] for name in table.key),
+    )

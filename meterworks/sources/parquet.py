@@ -12,6 +12,9 @@ from meterworks.schemas import Table
 # Name of the monthly folders. It is layout only: readers never return it as a column.
 MONTH = "year_month"
 
+# Starts the names of files whose writer has no label of its own.
+NO_LABEL = "part"
+
 
 def read_parquet(
     spark: SparkSession, path: str, table: Table, months: Column | None = None, label: str | None = None
@@ -30,7 +33,7 @@ def read_parquet(
     return rows.select(*table.columns)
 
 
-def write_parquet(rows: DataFrame, path: str, table: Table, mode: str, label: str = "part") -> None:
+def write_parquet(rows: DataFrame, path: str, table: Table, mode: str, label: str = NO_LABEL) -> None:
     """Write rows in the table's declared types and layout, to files whose names start with ``label``.
 
     Rebalancing merges small months and splits large ones into files of even size. Within a file, rows

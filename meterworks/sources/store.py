@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from meterworks.runtime import concurrently, scratch_folder, small_table, unique_name
 from meterworks.schemas import STORE_TABLES, Table
 from meterworks.sources.files import Files
-from meterworks.sources.parquet import MONTH, read_parquet, write_parquet
+from meterworks.sources.parquet import MONTH, NO_LABEL, read_parquet, write_parquet
 
 
 class Store:
@@ -45,7 +45,7 @@ class Store:
     def empty(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema.toDDL())
 
-    def append(self, table: Table, rows: DataFrame, label: str = "part") -> None:
+    def append(self, table: Table, rows: DataFrame, label: str = NO_LABEL) -> None:
         """Add rows to a table, in files whose names start with ``label`` and so tell which job wrote them."""
         write_parquet(rows, self.path(table), table, "append", label)
 

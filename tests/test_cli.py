@@ -49,11 +49,12 @@ def test_from_csv_files_to_answers(store, delivery, outputs, tmp_path, capsys, c
 
     assert run("correct", delivery=delivery, store=store.root) == 0
     assert run("build-analytic", store=store.root, out=outputs.root) == 0
+    select = "SELECT kwh FROM readings WHERE read_on = :d"
     questions = {
         "describe": {"out": outputs.root},
         "page": {"store": store.root, "table": "readings", "end": day(0)},
         "stats": {"store": store.root, "zone": ZONE},
-        "sql": {"store": store.root, "select": "FROM readings WHERE read_on = :d", "parameters": f"d={day(0)}"},
+        "sql": {"store": store.root, "select": select, "parameters": f"d={day(0)}"},
     }
     for command, options in questions.items():
         capsys.readouterr()
@@ -74,8 +75,9 @@ def test_a_failed_job_exits_with_an_error(store, delivery, outputs, tmp_path, sm
 
 def test_a_store_travels_through_a_database(spark, store, odd_dir):
     with embedded_database(spark) as database:
-        assert run("to-database", "--create", store=odd_dir, url=database.url) == 0
-        assert run("from-database", store=store.root, url=database.url) == 0
+        assert run("to-database", "--source-names", "--create", store=odd_dir, url=database.url) == 0
+        assert spark.read.jdbc(database.url, "meteo").columns[::5] == ["date", "dju_chauffage"]
+        assert run("from-database", "--source-names", store=store.root, url=database.url) == 0
     for table in STORE_TABLES:
         assert tuples(store.read(table)) == tuples(Store(spark, odd_dir).read(table))
 
