@@ -1,11 +1,10 @@
 """Each corpus operator applied to a whole folder of tables, with one compact result row per input row."""
 
 import hashlib
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm import byte_bpe
@@ -13,33 +12,16 @@ from meterworks.llm.boilerplate import remove_boilerplate
 from meterworks.llm.decontamination import find_contamination
 from meterworks.llm.language import identify_language, learn_profiles
 from meterworks.llm.main_text import extract_main_text
+from meterworks.llm.near_duplicates import Similarity, near_duplicate_groups
 from meterworks.llm.quality import score_quality, train_on_labels
+from meterworks.llm.repeated_passages import remove_repeated_passages
+from meterworks.llm.tables import BYTE_BPE, WORD_BPE, held_out, read_table, tokenizer_file
 from meterworks.llm.token_counts import count_tokens
 from meterworks.llm.vector_search import quantise, top_k
 
-WORD_BPE = "word_bpe_49k.json"
-BYTE_BPE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: documents, labels, benchmark, pages or embeddings."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in ``folder``, which defaults to the one that TOKENIZER_DIR names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
-    return os.path.join(folder, name)
-
-
-def held_out() -> Column:
-    """The fifth of the documents whose labels no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -78,6 +60,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, at 80 percent similarity of four-word shingles, and whether it is the one kept."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages of 35 words, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources share."""
     return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
