@@ -15,6 +15,12 @@ from tests.helpers import write_tables
 from tests.odd_rows import odd_rows
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
@@ -36,13 +42,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """Supplied tables with 20 meters."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Supplied tables with 200 meters, enough to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Supplied tables with 2,000 meters, enough to judge a model by."""
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -55,6 +55,17 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
 
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The mean, over the frauds, of the share of frauds among all meters that score at least as high."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+
+def recall_at(scored: pd.DataFrame, n: int) -> float:
+    top = scored.sort_values(["fraud_score", "meter_id"], ascending=[False, True]).head(n)
+    return top.is_fraud.sum() / scored.is_fraud.sum()
+
+
 def least_squares(training: pd.DataFrame, test: pd.DataFrame, features: Sequence[str] = FEATURES) -> np.ndarray:
     """NumPy's linear forecast of the test days' ``mwh``."""
 

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from meterworks.fraud import anomalies, drop_rule, folds, forest, logistic, metrics, suspects, training
+from meterworks.fraud import anomalies, drop_rule, folds, forest, logistic, metrics, queries, suspects, training
 from meterworks.fraud.features import meter_profiles
-from meterworks.runtime import small_table
+from meterworks.runtime import concurrently, small_table
 from meterworks.schemas import FRAUD_CASES, READINGS
-from tests.helpers import AS_IF_LARGE, day, frame, roc_auc, settings, tuples
+from tests.helpers import AS_IF_LARGE, average_precision, day, frame, recall_at, roc_auc, settings, tuples
 
 INPUTS = list(training.INPUTS)
 FEATURES = "meter_id string, is_fraud int, " + ", ".join(f"{name} double" for name in INPUTS)
@@ -120,6 +120,20 @@ def test_forest_scores_depend_neither_on_partitioning_nor_on_the_own_label(spark
     assert first == second
 
 
+def test_a_large_fleet_gets_the_same_deep_trees_in_any_partitioning(spark):
+    inputs = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(9)).cast("double") for name in INPUTS}
+    fleet = spark.range(45_000).withColumns(inputs)
+    fleet = fleet.select(F.col("id").cast("string").alias("meter_id"), F.expr("int(id < 12) AS is_fraud"), *INPUTS)
+
+    first, second = (forest.fit_fraud_model(rows, n_trees=1) for rows in (fleet, fleet.repartition(7)))
+    scores = [forest.with_fraud_score(fleet, model).where("fraud_score > 0") for model in (first, second)]
+    assert tuples(scores[0]) == tuples(scores[1])
+    assembler, grove = first.pipeline.stages
+    assert grove.getMinInstancesPerNode() == 1
+    leaves = grove.setLeafCol("leaf").transform(assembler.transform(fleet)).groupBy("leaf").count()
+    assert leaves.agg(F.min("count")).first()[0] == 1
+
+
 def test_a_forest_scores_in_a_session_that_has_used_an_observation(spark, meter_features):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     model = forest.fit_fraud_model(meter_features, n_trees=1)
@@ -160,3 +174,32 @@ def test_suspects_are_the_highest_scores_with_ties_by_id(meter_features, out_of_
     expected = sorted(everyone, key=lambda row: -row[1])[:50]
     found = tuples(suspects.export_suspects(meter_features, out_of_fold, outputs))
     assert found == [(rank_no, *row) for rank_no, row in enumerate(expected, start=1)]
+
+
+def test_the_comparison_measures_each_model_on_its_own_scores(spark, medium_dir, meter_features, folded, out_of_fold):
+    scores = {
+        "rule": drop_rule.rule_scores(meter_features),
+        "isolation": anomalies.isolation_scores(meter_features),
+        "logistic": logistic.logistic_scores(folded),
+        "forest": out_of_fold,
+    }
+    found = {row.model_name: row[1:] for row in queries.fraud_model_comparison(spark, medium_dir).collect()}
+    assert found.keys() == scores.keys()
+    for name, rows in scores.items():
+        meters = rows.toPandas()
+        ranking = [measure(meters.is_fraud, meters.fraud_score) for measure in (roc_auc, average_precision)]
+        recalls = [recall_at(meters, n) for n in (24, 50, 70, 100)]
+        assert found[name] == pytest.approx((len(meters), meters.is_fraud.sum(), *ranking, *recalls), abs=1e-9)
+
+
+def test_on_two_thousand_meters_the_forest_is_worth_publishing(spark, large_dir):
+    meters = queries.fraud_features(spark, large_dir)
+    scores, importance = concurrently(
+        spark, lambda: forest.forest_scores(training.folded_inputs(meters)), lambda: forest.feature_importance(meters)
+    )
+    rule, by_forest = drop_rule.rule_scores(meters).toPandas(), scores.toPandas()
+    assert roc_auc(by_forest.is_fraud, by_forest.fraud_score) > roc_auc(rule.is_fraud, rule.fraud_score)
+    flagged = metrics.threshold_sweep(scores, [forest.REVIEW_THRESHOLD]).first()
+    assert flagged.flag_recall >= 0.7 and flagged.flag_precision >= 0.25
+    rank = dict(tuples(importance, "feature", "rank_no"))
+    assert rank["drop_ratio"] < min(3, rank["n_zero"])
