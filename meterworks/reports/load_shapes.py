@@ -15,12 +15,14 @@ from meterworks.reports.hourly import usable_messages
 from meterworks.runtime import checkpoint, concurrently
 
 N_CLUSTERS = 5
-MAX_ITERATIONS = 300
 NIGHT_HOURS = 6
 
 # A single start often spends its clusters on a few meters with spikes, so the best of several is kept.
 STARTS = ("k-means||", "k-means||", "random", "random")
 
+# Every start runs until its centres stop moving. Reaching this many iterations first is an error.
+MAX_ITERATIONS = 100_000
+
 _HOURS = [f"hour_{hour}" for hour in range(24)]
 
 
@@ -65,5 +67,7 @@ def _tightest_clustering(points: DataFrame, n_clusters: int, seed: int) -> KMean
     k_means = partial(KMeans, k=n_clusters, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="cluster_no")
     fits = (partial(k_means(initMode=mode, seed=seed + n).fit, points) for n, mode in enumerate(STARTS))
     models = concurrently(points.sparkSession, *fits)
+    if any(model.summary.numIter >= MAX_ITERATIONS for model in models):
+        raise ArithmeticError(f"The load shapes did not settle into clusters within {MAX_ITERATIONS} iterations")
     lowest_cost = min(model.summary.trainingCost for model in models)
     return next(model for model in models if math.isclose(model.summary.trainingCost, lowest_cost, abs_tol=1e-12))

@@ -80,3 +80,9 @@ def test_fewer_shapes_than_clusters_are_their_own_centres(spark):
     rows = [(name, datetime(2025, 1, 1, hour), kwh) for name, values in days.items() for hour, kwh in enumerate(values)]
     found = tuples(load_shapes.cluster_load_shapes(frame(spark, HOURLY_READINGS, rows)))
     assert found == [(name, pytest.approx(0.25), 0, pytest.approx(0)) for name in ("flat", "twin")]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(load_shapes, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        reports.load_shape_clusters(spark, medium_dir)
