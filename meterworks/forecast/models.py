@@ -15,6 +15,7 @@ from meterworks.operators.ensembles import BoostedRegressor, ForestRegressor
 from meterworks.sources.registry import Model
 
 BOOSTING_ITERATIONS = 100
+LEARNING_RATE = 0.1
 
 
 def fit_linear(training: DataFrame, features: Sequence[str] = FEATURES) -> Model:
@@ -40,12 +41,23 @@ def linear_forecast(training: DataFrame, test: DataFrame, features: Sequence[str
     return with_forecast(test, fit_linear(training, features))
 
 
-def boosted_forecast(training: DataFrame, test: DataFrame, iterations: int = BOOSTING_ITERATIONS) -> DataFrame:
-    """The test days with the ``forecast_mwh`` of boosted trees that have up to 32 leaves of 20 days or more."""
+def fit_boosted(
+    training: DataFrame, iterations: int = BOOSTING_ITERATIONS, learning_rate: float = LEARNING_RATE
+) -> Model:
+    """Boosted trees that have up to 32 leaves of 20 days or more.
+
+    The first tree is the starting forecast. Each later one adds ``learning_rate`` times its leaf's mean residual.
+    """
+    # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
     booster = BoostedRegressor(
-        maxIter=iterations, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED
+        maxIter=iterations, stepSize=learning_rate / 2, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED
     )
-    return with_forecast(test, _fit(booster, training, FEATURES))
+    return _fit(booster, training, FEATURES)
+
+
+def boosted_forecast(training: DataFrame, test: DataFrame) -> DataFrame:
+    """The test days with the boosted trees' ``forecast_mwh``."""
+    return with_forecast(test, fit_boosted(training))
 
 
 def forest_forecast(training: DataFrame, test: DataFrame, n_trees: int = forests.N_TREES) -> DataFrame:
