@@ -16,6 +16,7 @@ DEFAULT_VERSION = "1.0.0"
 MODELS = "models"
 
 _MANIFEST = "manifest.json"
+_STAGED_MANIFEST = "staged.json"
 _VERSION = re.compile(r"\w[\w.+-]*")
 
 
@@ -39,7 +40,14 @@ class Model:
 
 
 def save_model(outputs: Outputs, name: str, version: str, model: Model) -> str:
-    """Save a model beside its predecessors and return its folder, relative to the output folder."""
+    """Stage a model and release it at once."""
+    folder = stage_model(outputs, name, version, model)
+    release_model(outputs, folder)
+    return folder
+
+
+def stage_model(outputs: Outputs, name: str, version: str, model: Model) -> str:
+    """Save a model beside its predecessors, hidden from ``load_model``, and return its folder within the outputs."""
     folder = f"{_version_folder(name, version)}/{unique_name()}"
     if model.pipeline is not None:
         model.pipeline.save(outputs.path(f"{folder}/pipeline"))
@@ -50,22 +58,36 @@ def save_model(outputs: Outputs, name: str, version: str, model: Model) -> str:
         "n_train": model.n_train,
         "learnt": model.learnt,
     }
-    outputs.files.commit_text(outputs.path(f"{folder}/{_MANIFEST}"), json.dumps(manifest, indent=2))
+    outputs.files.write_text(outputs.path(f"{folder}/{_STAGED_MANIFEST}"), json.dumps(manifest, indent=2))
     return folder
 
 
+def load_staged_model(outputs: Outputs, folder: str) -> Model:
+    """A staged model, exactly as it would be loaded after its release."""
+    return _read(outputs, outputs.path(folder), _STAGED_MANIFEST)
+
+
+def release_model(outputs: Outputs, folder: str) -> None:
+    """Let ``load_model`` find a staged model, by one rename."""
+    outputs.files.move(outputs.path(f"{folder}/{_STAGED_MANIFEST}"), outputs.path(f"{folder}/{_MANIFEST}"))
+
+
 def load_model(outputs: Outputs, name: str, version: str) -> Model:
-    """The latest model of that version. One whose saving was cut short has no manifest and is passed over."""
+    """The latest released model of that version. One that was refused or cut short has no manifest."""
     root = outputs.path(_version_folder(name, version))
     for saved_at in reversed(outputs.files.names_in(root)):
         folder = f"{root}/{saved_at}"
         if outputs.files.exists(f"{folder}/{_MANIFEST}"):
-            manifest = json.loads(outputs.files.read_text(f"{folder}/{_MANIFEST}"))
-            pipeline = PipelineModel.load(f"{folder}/pipeline") if manifest["has_pipeline"] else None
-            return Model(manifest["features"], pipeline, manifest["n_train"], manifest["learnt"])
+            return _read(outputs, folder, _MANIFEST)
     raise FileNotFoundError(f"No {name} model of version {version} is saved in {outputs.root}")
 
 
+def _read(outputs: Outputs, folder: str, manifest_name: str) -> Model:
+    manifest = json.loads(outputs.files.read_text(f"{folder}/{manifest_name}"))
+    pipeline = PipelineModel.load(f"{folder}/pipeline") if manifest["has_pipeline"] else None
+    return Model(manifest["features"], pipeline, manifest["n_train"], manifest["learnt"])
+
+
 def _version_folder(name: str, version: str) -> str:
     if not _VERSION.fullmatch(version):
         raise ValueError(f"A model version is made of letters, digits, dots and dashes, got {version!r}")
