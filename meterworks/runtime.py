@@ -1,5 +1,7 @@
 """Shared storage for intermediate results, size-checked broadcasts and concurrent Spark jobs."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,12 +15,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 
 from meterworks.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -31,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back on a temporary
-    folder.
+    folder, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -39,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="meterworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -81,14 +85,19 @@ def written_aside(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Count a narrow join side and broadcast it if it is small; otherwise the join shuffles as usual.
+    """Measure a join side and broadcast it if it is small in rows and bytes; otherwise the join shuffles as usual.
 
     Spark learns the size of a computed side only after it has begun to shuffle the other one. The side is
-    checkpointed for counting, unless ``bounded_by`` names a stored table with at least as many rows.
+    checkpointed for measuring, unless its values have a limited length, as stored ones do, and ``bounded_by`` names
+    a written table with at least as many rows.
     """
-    if bounded_by is None:
-        rows = bounded_by = checkpoint(rows)
-    return F.broadcast(rows) if bounded_by.count() <= MAX_BROADCAST_ROWS else rows
+    if bounded_by is not None:
+        return F.broadcast(rows) if bounded_by.count() <= MAX_BROADCAST_ROWS else rows
+    rows = checkpoint(rows)
+    unbounded = [f.name for f in rows.schema if not isinstance(f.dataType, NumericType | BooleanType | DateType)]
+    lengths = (F.zeroifnull(F.octet_length(rows[name].cast("string"))) for name in unbounded)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(lengths, F.lit(8 * len(rows.columns)))))).first()
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
