@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.energy import total_kwh
 from meterworks.ingest import audit_trail, corrections, deletion, drill, imputation
-from meterworks.ingest.load import load_delivery
+from meterworks.ingest.load import load_delivery, trial_load
 from meterworks.operators.joins import union_all
 from meterworks.runtime import concurrently, scratch_folder, small_table
 from meterworks.schemas import CUSTOMERS, DELIVERED, METERS, RAW_READINGS, READINGS, STORE_TABLES, WEATHER, Table
@@ -124,5 +124,4 @@ def _load_report(store: Store, delivery: Delivery, n_runs: int) -> DataFrame:
 
 def _inserted(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     """Load the given tables and return the rows that the last one gains."""
-    store = working_copy(spark, data_dir, tables)
-    return load_delivery(store, read_delivery(spark, data_dir, tables)).inserted(tables[-1])
+    return trial_load(Store(spark, data_dir), read_delivery(spark, data_dir, tables)).inserted(tables[-1])

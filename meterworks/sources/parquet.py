@@ -1,15 +1,16 @@
 """Parquet tables under their declared schema. Long time series are laid out in one folder per month."""
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.calendar import year_month
+from meterworks.runtime import MAX_BROADCAST_ROWS, checkpoint, never_broadcast
 from meterworks.schemas import Table
 
-# Name of the monthly folders. It is layout only: readers never return it as a column.
+# Name of the monthly folders. Only SQL sees it as a column; the readers here take a condition on it.
 MONTH = "year_month"
 
 # Starts the names of files whose writer has no label of its own.
@@ -27,12 +28,17 @@ def read_parquet(
     if label is not None:
         rows = rows.where(F.col("_metadata.file_name").startswith(f"{label}-"))
     if months is not None and table.monthly_by:
-        if MONTH not in rows.columns:
-            rows = rows.withColumn(MONTH, year_month(table.monthly_by))
-        rows = rows.where(months)
+        rows = with_month(rows, table).where(months)
     return rows.select(*table.columns)
 
 
+def with_month(scan: DataFrame, table: Table) -> DataFrame:
+    """Give the scan of a monthly table its ``MONTH`` even if the files do not lie in monthly folders."""
+    if table.monthly_by and MONTH not in scan.columns:
+        return scan.withColumn(MONTH, year_month(table.monthly_by))
+    return scan
+
+
 def write_parquet(rows: DataFrame, path: str, table: Table, mode: str, label: str = NO_LABEL) -> None:
     """Write rows in the table's declared types and layout, to files whose names start with ``label``.
 
@@ -64,3 +70,19 @@ def months_of(rows: DataFrame, table: Table) -> list[int]:
 def in_months(months: Collection[int]) -> Column:
     """The condition that selects the given monthly folders."""
     return F.col(MONTH).isin(list(months))
+
+
+def keys_near(rows: DataFrame, table: Table, read: Callable[[Column], DataFrame]) -> DataFrame:
+    """The keys of a monthly table that ``rows`` could collide with. ``read`` opens the months that meet a condition.
+
+    Keys that share no meter and month with the rows are dropped in the scan, so the join that follows costs what
+    the rows cost. If there are too many such pairs to broadcast, the rows are a large part of their months anyway.
+    """
+    month = year_month(table.monthly_by)
+    pair = F.xxhash64(table.text_key, month)
+    pairs = checkpoint(rows.select(month.alias(MONTH), pair.alias("pair")).dropna().distinct())
+    n_pairs = dict(pairs.groupBy(MONTH).count().collect())
+    keys = read(in_months(sorted(n_pairs))).select(*table.key)
+    if sum(n_pairs.values()) <= MAX_BROADCAST_ROWS:
+        keys = keys.join(F.broadcast(pairs), pair == F.col("pair"), "left_semi")
+    return never_broadcast(keys)

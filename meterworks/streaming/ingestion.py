@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.functions.energy import ROUNDED_KWH, valid_kwh_text
 from meterworks.ingest import audit_trail
 from meterworks.ingest.imputation import DAY_FIRST_KEY
-from meterworks.ingest.load import flag_orphans, stored_keys_near
+from meterworks.ingest.load import stored_keys_near, unknown_parents
 from meterworks.operators.dedup import keep_first
+from meterworks.operators.joins import flag_members
 from meterworks.operators.rules import breaks_any, reasons
 from meterworks.quality.constraints import load_rules
 from meterworks.runtime import short_lived_folder, written_aside
@@ -33,8 +34,9 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
     """
     parsed = delivered.withColumn("kwh", valid_kwh_text("kwh").cast(ROUNDED_KWH))
     rules = load_rules(READINGS)
+    unknown = unknown_parents(delivered, READINGS, store.read_or_empty(METERS))
     with short_lived_folder(store.spark, "batch") as scratch:
-        rows = written_aside(flag_orphans(parsed, READINGS, store.read_or_empty(METERS)), scratch)
+        rows = written_aside(flag_members(parsed, unknown, "is_orphan"), scratch)
 
         rejected = rows.where(breaks_any(rules)).select(*delivered.columns, reasons(rules).alias("reasons"))
         entry = rejected.agg(audit_trail.fingerprint(rejected.columns)).first()[0]
