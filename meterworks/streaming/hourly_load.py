@@ -32,16 +32,18 @@ def _first_seen(batch: DataFrame, folder: str, batch_no: int) -> DataFrame:
     """Remember and return the distinct messages that no earlier batch held.
 
     A streaming ``dropDuplicates`` would keep all history in executor state and send every copy of a message
-    to one task. Here history lies in Parquet, only the batch's months of it are read, and copies collapse
-    before the shuffle.
+    to one task. Here history lies in Parquet, sorted by day so that only the batch's days of it are read, and
+    copies collapse before the shuffle.
     """
     spark = batch.sparkSession
-    reader = spark.read.schema(f"{batch.schema.toDDL()}, batch_no bigint, {MONTH} int")
-    fresh = batch.distinct().withColumn(MONTH, year_month("ts"))
+    reader = spark.read.schema(f"{batch.schema.toDDL()}, day date, batch_no bigint, {MONTH} int")
+    calendar = {"day": F.col("ts").cast("date"), MONTH: year_month("ts")}
+    fresh = batch.distinct().withColumns(calendar)
     if Files(spark, folder).exists(folder):
-        months = [row[0] for row in batch.select(year_month("ts")).distinct().collect()]
-        seen = reader.parquet(folder).where((F.col("batch_no") < batch_no) & in_months(months))
+        months = dict(batch.select(*calendar.values()).distinct().collect())
+        on_those_days = in_months(set(months.values())) & F.col("day").isin(list(months))
+        seen = reader.parquet(folder).where((F.col("batch_no") < batch_no) & on_those_days)
         fresh = fresh.join(seen, batch.columns, "left_anti")
     own_folder = f"{folder}/batch_no={batch_no}"
-    fresh.write.partitionBy(MONTH).mode("overwrite").parquet(own_folder)
+    fresh.sortWithinPartitions(MONTH, "day").write.partitionBy(MONTH).mode("overwrite").parquet(own_folder)
     return reader.parquet(own_folder).select(*batch.columns)

@@ -17,7 +17,8 @@ from meterworks.streaming.sinks import LiveTable
 class LiveResult:
     """A streaming job, the columns that it keeps, the table that it follows and the store tables it needs.
 
-    ``state_columns`` are kept only for the next batch and are not part of the result.
+    ``state_columns`` are kept only for the next batch and are not part of the result. With a ``key``, an arriving
+    row can only change the result's rows with the same value in that column.
     """
 
     job: Callable[..., StreamingQuery]
@@ -25,12 +26,13 @@ class LiveResult:
     follows: Table
     looks_up: tuple[Table, ...] = ()
     state_columns: tuple[str, ...] = ()
+    key: str | None = None
 
     def run(
         self, arrivals: str, store: Store, folder: str, every: str | None = None, files_per_batch: int | None = None
     ) -> DataFrame:
         """Bring the result in ``folder`` up to date with the arrivals and return it; with ``every``, keep on."""
-        result = LiveTable(store.spark, folder, self.ddl)
+        result = LiveTable(store.spark, folder, self.ddl, self.key)
         stream = read_arrivals(store.spark, arrivals, self.follows, files_per_batch)
         self.job(stream, *map(store.read, self.looks_up), result, every).awaitTermination()
         return result.read().drop(*self.state_columns)
@@ -42,8 +44,12 @@ LIVE_RESULTS = {
     "zone_hourly_load": LiveResult(
         hourly_load.zone_hourly_load, hourly_load.ZONE_HOURLY_LOAD, HOURLY_READINGS, (METERS,)
     ),
-    "meter_sessions": LiveResult(sessions.meter_sessions, sessions.METER_SESSIONS, HOURLY_READINGS),
+    "meter_sessions": LiveResult(sessions.meter_sessions, sessions.METER_SESSIONS, HOURLY_READINGS, key="meter_id"),
     "meter_profiles": LiveResult(
-        profiles.meter_profiles, profiles.METER_PROFILES, READINGS, state_columns=profiles.SUMMARY_COLUMNS
+        profiles.meter_profiles,
+        profiles.METER_PROFILES,
+        READINGS,
+        state_columns=profiles.SUMMARY_COLUMNS,
+        key="meter_id",
     ),
 }

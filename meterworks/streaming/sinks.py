@@ -1,15 +1,19 @@
 """Running a stream batch by batch, and keeping its result in Parquet exactly once."""
 
+import json
 from collections.abc import Callable
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.runtime import small_table
+from meterworks.operators.joins import join_nulls_equal, union_all
+from meterworks.runtime import broadcast_if_small, small_table
 from meterworks.sources.files import Files
 
-# Batches take turns among this many folders, so a reader's folder stays intact for two more batches.
-N_SLOTS = 3
+MAX_DELTAS = 24
 _BATCH_MARKER = "_BATCH"
 
 
@@ -29,24 +33,31 @@ def start(
     return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
+class _Layer(NamedTuple):
+    slot: int
+    n_rows: int
+
+
 class LiveTable:
     """A stream's stored result with the columns ``ddl``, kept under ``root`` together with its checkpoint.
 
-    Batch n writes the whole result to a folder of its own and then marks that complete. It builds only on
-    the result of batch n - 1, which it leaves alone, so repeating a batch after a stop counts nothing twice.
+    The result is a stack of layers. The lowest is a whole result, and each delta above it replaces all rows of
+    some values of ``key``. A batch writes one layer, to a folder that the two batches before it do not use, and
+    then marks it complete. Repeating a batch after a stop therefore counts nothing twice, and what a reader has
+    opened stays intact for two more batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str):
+    def __init__(self, spark: SparkSession, root: str, ddl: str, key: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
         self._empty = small_table(spark, [], ddl)
         self._files = Files(spark, root)
 
     def read(self) -> DataFrame:
         """The result of the latest complete batch; empty before the first."""
-        markers = (f"{self._slot(number)}/{_BATCH_MARKER}" for number in range(N_SLOTS))
-        complete = [int(self._files.read_text(marker)) for marker in markers if self._files.exists(marker)]
-        return self._after(max(complete, default=-1))
+        stacks = self._stacks()
+        return self._rows(stacks[max(stacks)])
 
     def mirror(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the result equal to a streaming aggregate, whose state Spark holds."""
@@ -55,21 +66,54 @@ class LiveTable:
     def fold(
         self, stream: DataFrame, merge: Callable[[DataFrame, DataFrame, int], DataFrame], every: str | None = None
     ) -> StreamingQuery:
-        """Keep the result at ``merge(result so far, batch, batch number)``. The table itself is the state."""
+        """Keep the result at ``merge(result so far, batch, batch number)``. The table itself is the state.
+
+        If the table has a key, only the rows of the batch's keys are merged, and written as a delta. The whole
+        result is rewritten once the deltas hold as many rows as it does, or there are ``MAX_DELTAS`` of them.
+        """
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
-            self._write(merge(self._after(batch_no - 1), batch, batch_no), batch_no)
+            stack = self._stacks()[batch_no - 1]
+            if self.key and 0 < len(stack) <= MAX_DELTAS and sum(delta.n_rows for delta in stack[1:]) < stack[0].n_rows:
+                keys = broadcast_if_small(batch.select(self.key).distinct())
+                self._write(merge(self._rows(stack, keys), batch, batch_no), batch_no, *stack)
+            else:
+                self._write(merge(self._rows(stack), batch, batch_no), batch_no)
 
         return start(stream, on_batch, f"{self.root}/checkpoint", every)
 
-    def _after(self, batch_no: int) -> DataFrame:
-        if batch_no < 0:
-            return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(self._slot(batch_no))
-
-    def _write(self, result: DataFrame, batch_no: int) -> None:
-        result.to(self._empty.schema).write.mode("overwrite").parquet(self._slot(batch_no))
-        self._files.commit_text(f"{self._slot(batch_no)}/{_BATCH_MARKER}", str(batch_no))
-
-    def _slot(self, batch_no: int) -> str:
-        return f"{self.root}/result-{batch_no % N_SLOTS}"
+    def _stacks(self) -> dict[int, list[_Layer]]:
+        """By number, the layers of each complete batch whose own folder has not been used again."""
+        stacks = {-1: []}
+        for name in self._files.names_in(self.root):
+            if self._files.exists(f"{self.root}/{name}/{_BATCH_MARKER}"):
+                marker = json.loads(self._files.read_text(f"{self.root}/{name}/{_BATCH_MARKER}"))
+                stacks[marker["batch_no"]] = [_Layer(*layer) for layer in marker["layers"]]
+        return stacks
+
+    def _rows(self, stack: list[_Layer], keys: DataFrame | None = None) -> DataFrame:
+        """The rows that a stack stands for, or only those of some keys."""
+        layers = [self._scan(layer.slot) for layer in stack] or [self._empty]
+        if keys is not None:
+            layers = [join_nulls_equal(layer, keys, [self.key], "left_semi") for layer in layers]
+        whole, *deltas = layers
+        if not deltas:
+            return whole
+        changes = union_all(delta.withColumn("_height", F.lit(height)) for height, delta in enumerate(deltas))
+        is_latest = F.col("_height") == F.max("_height").over(Window.partitionBy(self.key))
+        latest = changes.withColumn("_is_latest", is_latest).where("_is_latest").select(*whole.columns)
+        return join_nulls_equal(whole, changes.select(self.key), [self.key], "left_anti").union(latest)
+
+    def _write(self, rows: DataFrame, batch_no: int, *below: _Layer) -> None:
+        stacks = self._stacks()
+        in_use = {layer.slot for earlier in (batch_no - 2, batch_no - 1) for layer in stacks.get(earlier, ())}
+        slot = next(slot for slot in count() if slot not in in_use)
+        rows.to(self._empty.schema).write.mode("overwrite").parquet(self._folder(slot))
+        marker = {"batch_no": batch_no, "layers": [*below, _Layer(slot, self._scan(slot).count() if self.key else 0)]}
+        self._files.commit_text(f"{self._folder(slot)}/{_BATCH_MARKER}", json.dumps(marker))
+
+    def _scan(self, slot: int) -> DataFrame:
+        return self.spark.read.schema(self._empty.schema).parquet(self._folder(slot))
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.root}/result-{slot}"

@@ -1,6 +1,7 @@
 """Streams must end in the result of one batch over all rows, however they are cut and stopped."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +11,15 @@ import pytest
 from meterworks.ingest import audit_trail
 from meterworks.ingest.load import load_delivery
 from meterworks.plain_sql import statement
-from meterworks.schemas import CUSTOMERS, METERS, RAW_READINGS, READINGS
+from meterworks.schemas import CUSTOMERS, HOURLY_READINGS, METERS, RAW_READINGS, READINGS
 from meterworks.sources.files import Files
 from meterworks.sources.inputs import read_delivery
 from meterworks.sources.store import Store, working_copy
+from meterworks.streaming import sinks
 from meterworks.streaming.arrivals import read_arrivals
 from meterworks.streaming.ingestion import STREAM_LABEL, ingest_readings
 from meterworks.streaming.live_results import LIVE_RESULTS
-from tests.helpers import assert_same_rows, duckdb_over, stop_at_call, tuples
+from tests.helpers import arrow_rows, assert_same_rows, day, duckdb_over, stop_at_call, tuples
 
 
 def deliver(folder, file_no, rows):
@@ -57,6 +59,35 @@ def test_a_live_result_survives_disorder_stops_and_repeated_batches(spark, odd_d
     assert_same_rows(run().select(*expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize(("name", "counted"), [("meter_profiles", "n_days"), ("meter_sessions", "n_rows")])
+def test_a_batch_of_one_meter_writes_only_that_meter_until_the_deltas_are_compacted(
+    store, tmp_path, monkeypatch, name, counted
+):
+    monkeypatch.setattr(sinks, "MAX_DELTAS", 3)
+    live, result, fleet = LIVE_RESULTS[name], tmp_path / "result", [f"M{n}" for n in range(9)]
+
+    def arrive(batch_no, senders):
+        row = (datetime(2025, 1, 1, 8, batch_no), 1) if live.follows == HOURLY_READINGS else (day(batch_no), 1, None)
+        deliver(tmp_path / "arrivals", batch_no, arrow_rows(live.follows, [(sender, *row) for sender in senders]))
+
+    def run():
+        """The count of each meter, and the rows in the files that the run wrote."""
+        before = set(result.glob("result-*/*.parquet"))
+        rows = live.run(str(tmp_path / "arrivals"), store, str(result), files_per_batch=1)
+        written = sum(pq.read_metadata(file).num_rows for file in set(result.glob("result-*/*.parquet")) - before)
+        return [n for _, n in tuples(rows, "meter_id", counted)], written
+
+    for batch_no, senders in enumerate([fleet, ["M0"], ["M1"]]):
+        arrive(batch_no, senders)
+    assert run() == ([2, 2] + [1] * 7, 9 + 1 + 1)
+    forget_batch(result / "checkpoint", 2)
+    arrive(3, ["M0"])
+    assert run() == ([3, 2] + [1] * 7, 1 + 1)
+    arrive(4, ["M0"])
+    arrive(5, ["M8"])
+    assert run() == ([4, 2] + [1] * 6 + [2], 9 + 1)
+
+
 def test_streamed_readings_are_stored_and_quarantined_once(spark, odd_dir, tmp_path):
     store = working_copy(spark, odd_dir)
     load_delivery(store, read_delivery(spark, odd_dir, [CUSTOMERS, METERS]))
