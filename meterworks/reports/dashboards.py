@@ -30,15 +30,21 @@ DISSATISFIED_UP_TO = 2
 
 
 def operations(
-    analytic: DataFrame, hourly_readings: DataFrame, incidents: DataFrame, outputs: Outputs, years: int = YEARS
+    analytic: DataFrame,
+    hourly_readings: DataFrame,
+    incidents: DataFrame,
+    outputs: Outputs,
+    years: int = YEARS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Network operations: seasonality, incident types, peak hour, winter uplift and sensitivity to cold.
 
     The hourly load curve and the daily demand against degree days are written as tables of their own.
+    ``totals`` are the daily totals by heating type, computed here unless given.
     """
     totals, curve, incident_types = concurrently(
         outputs.spark,
-        partial(checkpoint, consumption.daily_totals(analytic, "heating_type")),
+        lambda: totals or checkpoint(consumption.daily_totals(analytic, "heating_type")),
         partial(outputs.save_parquet, "dashboards/load_curve", hourly.load_curve(hourly_readings, analytic)),
         partial(checkpoint, incidents.groupBy("incident_type").count()),
     )
@@ -62,11 +68,16 @@ def operations(
     )
 
 
-def finance(analytic: DataFrame, fraud_cases: DataFrame, outputs: Outputs, years: int = YEARS) -> DataFrame:
-    """Finance: yearly energy by usage type and zone, monthly volume, the industrial share and fraud cases."""
+def finance(
+    analytic: DataFrame, fraud_cases: DataFrame, outputs: Outputs, years: int = YEARS, totals: DataFrame | None = None
+) -> DataFrame:
+    """Finance: yearly energy by usage type and zone, monthly volume, the industrial share and fraud cases.
+
+    ``totals`` are the daily totals by usage type, computed here unless given.
+    """
     totals, fraud_types = concurrently(
         outputs.spark,
-        partial(checkpoint, consumption.daily_totals(analytic, "usage_type")),
+        lambda: totals or checkpoint(consumption.daily_totals(analytic, "usage_type")),
         partial(checkpoint, fraud_cases.groupBy("fraud_type").count()),
     )
     yearly_gwh = to_gwh(F.zeroifnull(F.sum("kwh"))) / years
@@ -124,9 +135,10 @@ def headlines(
     analytic: DataFrame, side_files: Mapping[Table, DataFrame], outputs: Outputs, years: int = YEARS
 ) -> DataFrame:
     """Write all three dashboards and return their headline figures with their display texts."""
+    shared = outputs, years, checkpoint(consumption.daily_totals(analytic, "heating_type", "usage_type"))
     builders = {
-        "operations": partial(operations, analytic, side_files[HOURLY_READINGS], side_files[INCIDENTS], outputs, years),
-        "finance": partial(finance, analytic, side_files[FRAUD_CASES], outputs, years),
+        "operations": partial(operations, analytic, side_files[HOURLY_READINGS], side_files[INCIDENTS], *shared),
+        "finance": partial(finance, analytic, side_files[FRAUD_CASES], *shared),
         "customer_relations": partial(customer_relations, side_files[COMPLAINTS], outputs),
     }
     return union_all(
