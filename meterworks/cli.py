@@ -38,7 +38,13 @@ _OPTIONS = {
     "tables": {"type": store_table, "nargs": "+", "help": "store tables; all four unless given"},
     "strict": {"action": "store_true", "help": "write nothing if any row breaks a rule"},
     "multiline": {"action": "store_true", "help": "CSV fields may hold line breaks"},
-    "incremental": {"action": "store_true", "help": "add only the missing rows"},
+    "incremental": {"action": "store_true", "help": "add only the rows of the loads since the last run"},
+    "repair": {"action": "store_true", "help": "compare the whole table with the store and add what it lacks"},
+    "complaint_columns": {
+        "nargs": "+",
+        "metavar": "HEADER=COLUMN",
+        "help": "how to read a complaints file with its own header, such as date=filed_on canal=channel",
+    },
     "create": {"action": "store_true", "help": "create the database tables first"},
     "source_names": {"action": "store_true", "help": "the database names tables and columns as the CSV files do"},
     "customer_ids": {"help": "CSV file with the single column customer_id"},

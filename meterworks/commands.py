@@ -27,7 +27,10 @@ from meterworks.plans.publishing import publish_models
 from meterworks.plans.refresh import daily_refresh
 from meterworks.plans.scoring import forecast_next_day, score_fleet
 from meterworks.reports import analytic, consumption, dashboards, lookups
+from meterworks.reports.analytic_refresh import refresh_analytic
+from meterworks.runtime import small_table
 from meterworks.schemas import (
+    COMPLAINTS,
     FRAUD_CASES,
     METERS,
     RAW_READINGS,
@@ -39,7 +42,7 @@ from meterworks.schemas import (
     under_source_names,
 )
 from meterworks.sources import catalog
-from meterworks.sources.csv_files import read_csv
+from meterworks.sources.csv_files import import_mapped, read_csv
 from meterworks.sources.database import Database
 from meterworks.sources.inputs import read_delivery, read_input
 from meterworks.sources.outputs import Outputs
@@ -78,6 +81,11 @@ def delete(store: Store, customer_ids: str | None = None, meter_ids: str | None
     cascade_delete(store, customers, meters)
 
 
+def leftovers(store: Store) -> DataFrame:
+    """List the folders that still hold deleted or replaced rows. Remove them, while no job writes, to erase those."""
+    return small_table(store.spark, [(folder,) for folder in store.leftovers()], "folder string")
+
+
 def to_database(
     store: Store,
     url: str,
@@ -109,10 +117,12 @@ def from_database(
         store.rewrite(table, database.read(remote).toDF(*table.columns))
 
 
-def build_analytic(store: Store, out: Outputs, incremental: bool = False) -> None:
+def build_analytic(store: Store, out: Outputs, incremental: bool = False, repair: bool = False) -> None:
     """Write the analytic table, or add only the rows that it lacks."""
-    job = analytic.refresh_analytic if incremental else analytic.build_analytic
-    job(store, out)
+    if incremental or repair:
+        refresh_analytic(store, out, repair)
+    else:
+        analytic.build_analytic(store, out)
 
 
 def describe(out: Outputs) -> DataFrame:
@@ -120,9 +130,17 @@ def describe(out: Outputs) -> DataFrame:
     return consumption.descriptive_analyses(analytic.read_analytic(out)).orderBy("section", "label")
 
 
-def build_dashboards(side_files: str, out: Outputs, years: int = dashboards.YEARS) -> DataFrame:
+def build_dashboards(
+    side_files: str, out: Outputs, years: int = dashboards.YEARS, complaint_columns: Sequence[str] = ()
+) -> DataFrame:
     """Write the three dashboards from the written analytic table, and show their headline figures."""
-    tables = {table: read_input(out.spark, side_files, table) for table in SIDE_TABLES}
+
+    def read(table: Table) -> DataFrame:
+        if table == COMPLAINTS and complaint_columns:
+            return import_mapped(out.spark, side_files, table, _pairs(complaint_columns))
+        return read_input(out.spark, side_files, table)
+
+    tables = {table: read(table) for table in SIDE_TABLES}
     return dashboards.headlines(analytic.read_analytic(out), tables, out, years)
 
 
@@ -239,12 +257,12 @@ def _database(spark: SparkSession, url: str, properties: str | None) -> Database
 
 def _pairs(assignments: Sequence[str]) -> dict[str, str]:
     if not all("=" in assignment for assignment in assignments):
-        raise ValueError("Parameters and properties must be written as name=value")
+        raise ValueError("Parameters, properties and columns must be written as name=value")
     return dict(assignment.split("=", 1) for assignment in assignments)
 
 
 COMMANDS = (
-    *(init_store, load, correct, delete, to_database, from_database),
+    *(init_store, load, correct, delete, leftovers, to_database, from_database),
     *(build_analytic, describe, build_dashboards),
     *(fraud_features, fraud_anomalies, fraud_suspects, forecast),
     *(publish, refresh, score, next_day),

@@ -12,12 +12,13 @@ from meterworks.fraud.features import labelled_features, meter_features
 from meterworks.fraud.forest import fit_fraud_model
 from meterworks.functions.calendar import month_start
 from meterworks.functions.energy import total_kwh
-from meterworks.ingest.load import load_delivery
+from meterworks.ingest.load import load_delivery, trial_load
 from meterworks.operators.joins import flag_members
 from meterworks.plans import publishing, refresh, scoring
-from meterworks.reports.analytic import analytic_view, build_analytic, read_analytic, refresh_analytic
+from meterworks.reports.analytic import analytic_view, build_analytic, read_analytic
+from meterworks.reports.analytic_refresh import refresh_analytic
 from meterworks.runtime import checkpoint, concurrently
-from meterworks.schemas import CUSTOMERS, FRAUD_CASES, METERS, READINGS, STORE_TABLES, WEATHER, Table
+from meterworks.schemas import CUSTOMERS, FRAUD_CASES, METERS, READINGS, WEATHER, Table
 from meterworks.sources.inputs import read_delivery, read_input
 from meterworks.sources.outputs import Outputs
 from meterworks.sources.registry import DEFAULT_VERSION, save_model
@@ -71,15 +72,11 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytic table, load the delivery and refresh the table: its rows before and after."""
-    outputs = Outputs.scratch(spark)
+    store, outputs = working_copy(spark, data_dir), Outputs.scratch(spark)
     cell = [month_start("read_on").alias("month_start"), "zone_name"]
-
-    def build() -> DataFrame:
-        written = build_analytic(Store(spark, data_dir), outputs)
-        return checkpoint(written.groupBy(*cell).agg(F.count("*").alias("n_before")))
-
-    before, enlarged = concurrently(spark, build, lambda: _after_load(spark, data_dir, *STORE_TABLES))
-    refresh_analytic(enlarged, outputs)
+    before = checkpoint(build_analytic(store, outputs).groupBy(*cell).agg(F.count("*").alias("n_before")))
+    load_delivery(store, read_delivery(spark, data_dir))
+    refresh_analytic(store, outputs)
     after = read_analytic(outputs).groupBy(*cell).agg(F.count("*").alias("n_after"), total_kwh().alias("total_kwh"))
     return after.join(before, ["month_start", "zone_name"], "left").select(
         "month_start", "zone_name", F.zeroifnull("n_before").alias("n_before"), "n_after", "total_kwh"
@@ -87,6 +84,4 @@ def analytic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _after_load(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    store = working_copy(spark, data_dir, tables)
-    load_delivery(store, read_delivery(spark, data_dir, tables))
-    return store
+    return trial_load(Store(spark, data_dir), read_delivery(spark, data_dir, tables)).store

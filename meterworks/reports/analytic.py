@@ -1,16 +1,19 @@
 """The analytic table: each reading beside its meter, customer, weather and calendar attributes."""
 
-from pyspark.sql import DataFrame
+import json
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from meterworks.functions.calendar import is_weekend, month_start, season
 from meterworks.functions.energy import total_kwh
 from meterworks.operators.joins import flag_members
-from meterworks.runtime import broadcast_if_small, checkpoint, never_broadcast
-from meterworks.schemas import CUSTOMERS, INT, METERS, READINGS, TEXT, WEATHER, Field, Table
+from meterworks.runtime import broadcast_if_small, concurrently
+from meterworks.schemas import CUSTOMERS, INT, METERS, READINGS, STORE_TABLES, TEXT, WEATHER, Field, Table
 from meterworks.sources.outputs import Outputs
-from meterworks.sources.parquet import in_months, months_of, read_parquet, write_parquet
+from meterworks.sources.parquet import months_of, read_parquet, write_parquet
 from meterworks.sources.store import Store
 
 _FROM_METER = ("usage_type", "heating_type", "kva")
@@ -36,6 +39,9 @@ ANALYTIC = Table(
     monthly_by=READINGS.monthly_by,
 )
 
+# Notes which of the store's files the written table covers. It goes with the table when that is replaced.
+COVERAGE_OUTPUT = f"{ANALYTIC.name}/_coverage.json"
+
 
 def analytic_table(readings: DataFrame, meters: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """The readings that have a meter, its customer, and weather for their own day and zone.
@@ -61,21 +67,26 @@ def with_weather(rows: DataFrame, weather: DataFrame, how: str = "inner") -> Dat
     return rows.join(observed, ZONE_DAY, how)
 
 
-def analytic_view(store: Store, readings: DataFrame | None = None) -> DataFrame:
-    """The analytic table of a store, or of some of its readings, computed on demand."""
-    readings = store.read(READINGS) if readings is None else readings
-    return analytic_table(readings, store.read(METERS), store.read(CUSTOMERS), store.read(WEATHER))
+def analytic_view(store: Store) -> DataFrame:
+    """The analytic table of a store, computed on demand."""
+    return analytic_table(store.read(READINGS), store.read(METERS), store.read(CUSTOMERS), store.read(WEATHER))
 
 
-def read_analytic(outputs: Outputs, months: list[int] | None = None) -> DataFrame:
-    """The analytic table, or the given months of it, as last built or refreshed."""
-    condition = None if months is None else in_months(months)
-    return read_parquet(outputs.spark, outputs.path(ANALYTIC.name), ANALYTIC, condition)
+def read_analytic(outputs: Outputs, months: Column | None = None) -> DataFrame:
+    """The analytic table, or the ``months`` of it that meet a condition, as last built or refreshed."""
+    return read_parquet(outputs.spark, outputs.path(ANALYTIC.name), ANALYTIC, months)
 
 
 def build_analytic(store: Store, outputs: Outputs) -> DataFrame:
     """Write the analytic table in place of any earlier one, report its size and return it as read back."""
-    write_parquet(analytic_view(store), outputs.path(ANALYTIC.name), ANALYTIC, "overwrite")
+    tables = {table: store.read(table) for table in STORE_TABLES}
+    rows = analytic_table(tables[READINGS], tables[METERS], tables[CUSTOMERS], tables[WEATHER])
+    _, orphaned = concurrently(
+        store.spark,
+        partial(write_parquet, rows, outputs.path(ANALYTIC.name), ANALYTIC, "overwrite"),
+        partial(orphan_months, tables[READINGS], tables),
+    )
+    note_coverage(outputs, tables, orphaned)
     analytic = read_analytic(outputs)
     audit = analytic.agg(
         F.count("*").alias("n_rows"),
@@ -86,27 +97,17 @@ def build_analytic(store: Store, outputs: Outputs) -> DataFrame:
     return analytic
 
 
-def refresh_analytic(store: Store, outputs: Outputs) -> int:
-    """Append the rows that loads have made possible since the table was written, and return their number.
+def orphan_months(readings: DataFrame, tables: dict[Table, DataFrame]) -> list[int]:
+    """The months with readings that lack their meter or its customer, and that a later load may yet complete."""
+    known = tables[METERS].join(tables[CUSTOMERS], "customer_id", "left_semi").select("meter_id")
+    orphans = readings.join(broadcast_if_small(known, bounded_by=tables[METERS]), "meter_id", "left_anti")
+    return months_of(orphans, READINGS)
 
-    Comparing counts per zone and day shows where rows are missing, be it through new readings, however
-    old, or late weather. Only those zone-days are joined. No record of past loads is needed, so a missed or
-    stopped refresh is made good by the next. After corrections or deletions, build the table anew.
-    """
-    joinable = with_weather(store.read(READINGS).groupBy(*ZONE_DAY).count(), store.read(WEATHER), "left_semi")
-    written = read_analytic(outputs).groupBy(*ZONE_DAY).count()
-    behind = broadcast_if_small(joinable.join(written, [*ZONE_DAY, "count"], "left_anti").select(*ZONE_DAY))
-    months = months_of(behind, READINGS)
-
-    n_added = 0
-    if months:
-        readings = store.read(READINGS, in_months(months)).join(behind, ZONE_DAY, "left_semi")
-        present = never_broadcast(read_analytic(outputs, months).join(behind, ZONE_DAY, "left_semi"))
-        missing = checkpoint(analytic_view(store, readings.join(present, list(ANALYTIC.key), "left_anti")))
-        write_parquet(missing, outputs.path(ANALYTIC.name), ANALYTIC, "append")
-        n_added = missing.count()
-    outputs.report("analytic_refresh", {"n_months": len(months), "n_added": n_added})
-    return n_added
+
+def note_coverage(outputs: Outputs, tables: dict[Table, DataFrame], orphaned: list[int]) -> None:
+    """Record that the written table holds everything that the files behind ``tables`` give."""
+    coverage = {"files": {table.name: rows.inputFiles() for table, rows in tables.items()}, "orphan_months": orphaned}
+    outputs.files.write_text(outputs.path(COVERAGE_OUTPUT), json.dumps(coverage))
 
 
 def join_audit(readings: DataFrame, meters: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:

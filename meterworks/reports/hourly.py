@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meterworks.functions.calendar import hour_start
 from meterworks.functions.stats import quotient
 from meterworks.runtime import broadcast_if_small, never_broadcast
-from meterworks.schemas import READINGS, TOTAL_HOURLY_KWH
+from meterworks.schemas import METERS, READINGS, TOTAL_HOURLY_KWH
+from meterworks.sources.parquet import in_months, months_of
+from meterworks.sources.store import Store
 
 # Rounding 24 hourly values and one daily value can explain a difference of this many kWh.
 ROUNDING_TOLERANCE = Decimal("0.02")
@@ -68,10 +70,10 @@ def daily_peaks(hourly: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_with_daily(hourly: DataFrame, readings: DataFrame, meters: DataFrame) -> DataFrame:
+def reconcile_with_daily(hourly: DataFrame, store: Store) -> DataFrame:
     """Per meter and day with hourly values, whether they add up to the stored daily reading."""
     days = (
-        meter_hours(hourly, meters)
+        meter_hours(hourly, store.read(METERS))
         .groupBy("meter_id", _day_of_hour())
         .agg(F.count("*").cast("int").alias("n_hours"), F.sum("kwh").cast(TOTAL_HOURLY_KWH).alias("hourly_kwh"))
     )
@@ -81,8 +83,9 @@ def reconcile_with_daily(hourly: DataFrame, readings: DataFrame, meters: DataFra
         .when(F.abs(F.col("hourly_kwh") - F.col("daily_kwh")) <= F.lit(ROUNDING_TOLERANCE), "agrees")
         .otherwise("differs")
     )
-    # Hourly data covers few days, so most readings can be dropped before they are shuffled.
+    # Hourly data covers few days, so only their months are opened and only their readings shuffled.
     covered = broadcast_if_small(hourly.select(F.col("ts").cast("date").alias("read_on")).distinct())
+    readings = store.read(READINGS, in_months(months_of(covered, READINGS)))
     daily = readings.join(covered, "read_on", "left_semi").select(*READINGS.key, F.col("kwh").alias("daily_kwh"))
     return days.join(never_broadcast(daily), list(READINGS.key), "left").withColumn("verdict", verdict)
 

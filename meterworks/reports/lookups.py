@@ -87,10 +87,11 @@ def run_select(store: Store, statement: str, parameters: Mapping[str, Any] | Non
     """Run a SELECT in which the store's tables go by their names and ``:name`` stands for a parameter.
 
     Parameters are bound as values and never change the statement. It is parsed in parentheses, where Spark
-    accepts only a query, so that a slip cannot write or drop anything.
+    accepts only a query, so that a slip cannot write or drop anything. The readings have the further column
+    ``year_month``, such as 202503; with a condition on it, other months are not opened.
     """
     for table in filter(store.has, STORE_TABLES):
-        store.read(table).createOrReplaceTempView(table.name)
+        store.read_with_month(table).createOrReplaceTempView(table.name)
     return store.spark.sql(f"(\n{statement.strip().rstrip(';')}\n)", args=dict(parameters or {}))
 
 

@@ -46,6 +46,7 @@ ENERGY_BY_TOWN = """
         SELECT meter_id, count(*) AS n_readings, sum(kwh) AS kwh
         FROM readings
         WHERE read_on BETWEEN :start AND :end
+          AND year_month BETWEEN year(:start) * 100 + month(:start) AND year(:end) * 100 + month(:end)
         GROUP BY meter_id
     )
     JOIN meters USING (meter_id)
@@ -126,7 +127,7 @@ def hourly_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's hourly values checked against its daily reading."""
-    return hourly.reconcile_with_daily(*_tables(spark, data_dir, HOURLY_READINGS, READINGS, METERS))
+    return hourly.reconcile_with_daily(read_input(spark, data_dir, HOURLY_READINGS), Store(spark, data_dir))
 
 
 def zone_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

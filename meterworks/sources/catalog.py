@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.joins import union_all
 from meterworks.schemas import STORE_TABLES, Table
+from meterworks.sources.parquet import MONTH
 from meterworks.sources.store import Store
 
 DEFAULT_DATABASE = "meterworks"
@@ -49,14 +50,13 @@ def column_inventory(store: Store) -> DataFrame:
 
 
 def _declare(store: Store, table: Table, database: str) -> None:
-    """Register the table's folder. Recursive lookup finds new months without any partition upkeep."""
+    """Register the table's folder. Spark discovers the months from the folders, so they need no upkeep."""
     store.spark.catalog.createTable(
         f"{database}.{table.name}",
         path=store.files.absolute(store.path(table)),
         source="parquet",
-        schema=table.commented_schema,
+        schema=table.commented_schema.add(MONTH, "integer") if table.monthly_by else table.commented_schema,
         description=table.comment,
-        recursiveFileLookup="true",
     )
 
 

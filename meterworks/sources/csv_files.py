@@ -4,12 +4,14 @@ Fields with commas, quotes or line breaks stand in double quotes, inner quotes a
 backslashes are ordinary characters. An empty field is null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from meterworks.runtime import broadcast_if_small, written_aside
-from meterworks.schemas import COMPLAINTS, LINE_NO, Field, Table
+from meterworks.schemas import COMPLAINTS, LINE_NO, TEXT, Field, Table
 
 _DIALECT = {
     "header": True,
@@ -66,6 +68,21 @@ def import_table(spark: SparkSession, folder: str, table: Table, multiline: bool
     return lines.toDF(*table.columns)
 
 
+def import_mapped(spark: SparkSession, folder: str, table: Table, columns: Mapping[str, str]) -> DataFrame:
+    """Read a side file that has a header of its own. ``columns`` gives our name for each header that matters.
+
+    The file's other columns are ignored, and those of ours that it lacks are null.
+    """
+    path, multiline = f"{folder}/{table.csv_name}", table == COMPLAINTS
+    headers = spark.read.options(**_DIALECT, multiLine=multiline).csv(path).columns
+    if unknown := (columns.keys() - headers) | (set(columns.values()) - set(table.columns)):
+        raise ValueError(f"Cannot map {', '.join(sorted(unknown))}: {path} has {headers}, and we have {table.columns}")
+    types = {header: table.field(name).type for header, name in columns.items()}
+    schema = StructType([StructField(header, types.get(header, TEXT)) for header in headers])
+    names = (columns.get(header, f"_unused_{position}") for position, header in enumerate(headers))
+    return read_csv(spark, path, schema, multiline).toDF(*names).to(table.schema)
+
+
 def _headers(table: Table) -> dict[str, Field]:
     fields = [field for field in table.fields if field != LINE_NO]
     return dict(zip(table.csv_header.split(","), fields, strict=True))

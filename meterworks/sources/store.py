@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from meterworks.runtime import concurrently, scratch_folder, small_table, unique_name
 from meterworks.schemas import STORE_TABLES, Table
 from meterworks.sources.files import Files
-from meterworks.sources.parquet import MONTH, NO_LABEL, read_parquet, write_parquet
+from meterworks.sources.parquet import MONTH, NO_LABEL, read_parquet, with_month, write_parquet
 
 
 class Store:
@@ -34,10 +34,14 @@ class Store:
 
     def read(self, table: Table, months: Column | None = None, label: str | None = None) -> DataFrame:
         """The table as it is now, or only the ``months`` that meet a condition, or the appends of a ``label``."""
-        if self.files.exists(self._pending):
-            raise RuntimeError(f"A rewrite of {self.root} is unfinished; wait for it or run its job again")
+        self._require_no_rewrite()
         return read_parquet(self.spark, self.path(table), table, months, label)
 
+    def read_with_month(self, table: Table) -> DataFrame:
+        """The table, and if it is monthly also ``year_month``, a condition on which leaves other months unopened."""
+        self._require_no_rewrite()
+        return with_month(self.spark.read.schema(table.schema).parquet(self.path(table)), table)
+
     def read_or_empty(self, table: Table, months: Column | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written is empty. Any other failure stays an error."""
         return self.read(table, months) if self.has(table) else self.empty(table)
@@ -89,6 +93,15 @@ class Store:
         if self.files.exists(self.history):
             self._retire(self.history)
 
+    def leftovers(self) -> list[str]:
+        """The folders of replaced or never committed rows. No job reads them, so they are safe to remove."""
+        holders = (f"{self.root}/_retired", f"{self.root}/_staged")
+        return [f"{holder}/{name}" for holder in holders for name in self.files.names_in(holder)]
+
+    def _require_no_rewrite(self) -> None:
+        if self.files.exists(self._pending):
+            raise RuntimeError(f"A rewrite of {self.root} is unfinished; wait for it or run its job again")
+
     def _retire(self, folder: str) -> None:
         self.files.move(folder, f"{self.root}/_retired/{unique_name()}")
 

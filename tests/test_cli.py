@@ -1,7 +1,9 @@
 """The command line, driven as an operator would."""
 
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterworks.cli import main
@@ -9,7 +11,7 @@ from meterworks.commands import COMMANDS
 from meterworks.schemas import CUSTOMERS, RAW_CUSTOMERS, RAW_METERS, RAW_READINGS, RAW_WEATHER, READINGS, STORE_TABLES
 from meterworks.sources.database import embedded_database
 from meterworks.sources.store import Store
-from tests.helpers import ZONE, day, tuples
+from tests.helpers import ZONE, day, tuples, write_tables
 
 # A delivery made up for the test.
 CSV_LINES = {
@@ -65,6 +67,23 @@ def test_from_csv_files_to_answers(store, delivery, outputs, tmp_path, capsys, c
     assert run("delete", store=store.root, customer_ids=tmp_path / "leavers.csv") == 0
     assert [store.read(table).count() for table in STORE_TABLES] == [0, 0, 1, 0]
 
+    capsys.readouterr()
+    assert run("leftovers", store=store.root) == 0
+    for line in capsys.readouterr().out.splitlines():
+        if store.root in line:
+            shutil.rmtree(line.strip("| "))
+    table_files = [file for file in Path(store.root).rglob("*.snappy.parquet") if "history" not in file.parts]
+    assert sum(pq.read_metadata(file).num_rows for file in table_files) == 1
+
+
+def test_dashboards_take_complaints_under_the_source_systems_header(spark, outputs, tmp_path, capsys):
+    folder = write_tables(tmp_path / "data", {})
+    Path(folder, "reclamations.csv").write_text("date,canal,satisfaction\n2025-01-01,web,1\n2025-01-02,web,4\n")
+    mapping = ("--complaint-columns", "date=filed_on", "canal=channel", "satisfaction=rating")
+    assert run("build-analytic", store=folder, out=outputs.root) == 0
+    assert run("build-dashboards", *mapping, side_files=folder, out=outputs.root) == 0
+    assert "2.5/5" in capsys.readouterr().out
+
 
 def test_a_failed_job_exits_with_an_error(store, delivery, outputs, tmp_path, small_dir):
     assert run("load", delivery=tmp_path / "nowhere", store=store.root) == 1

@@ -1,7 +1,7 @@
 """Properties of the plans that decide whether a job still runs when the tables are huge."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -11,21 +11,45 @@ from meterworks.ingest.imputation import first_readings
 from meterworks.ingest.load import stored_keys_near
 from meterworks.operators.joins import flag_members
 from meterworks.quality import queries as quality
-from meterworks.reports import lookups
+from meterworks.reports import hourly, lookups
 from meterworks.reports import queries as reports
-from meterworks.schemas import FRAUD_CASES, RAW_READINGS, READINGS
+from meterworks.schemas import FRAUD_CASES, HOURLY_READINGS, RAW_READINGS, READINGS
 from meterworks.sources.inputs import read_input
 from meterworks.sources.store import Store, working_copy
-from tests.helpers import AS_IF_LARGE, ZONE, physical_plan, settings
+from tests.helpers import AS_IF_LARGE, ZONE, day, frame, numbered, physical_plan, settings, tuples
 
 
 def n_shuffles(rows):
     return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
 
 
-def test_a_lookup_prunes_months_pushes_its_filters_and_sorts_nothing(spark, small_dir):
-    store = working_copy(spark, small_dir, [READINGS])
-    found = lookups.look_up(store, READINGS, ZONE, date(2025, 1, 5), date(2025, 2, 5))
+@pytest.fixture(scope="module")
+def monthly_store(spark, small_dir):
+    return working_copy(spark, small_dir)
+
+
+def test_an_analysts_select_opens_only_the_months_that_it_asks_for(spark, monthly_store):
+    plan = physical_plan(reports.parameterised_sql(spark, monthly_store.root))
+    assert re.search(r"PartitionFilters: .*>= 202412.*<= 202502", plan)
+
+
+def test_reconciling_opens_only_the_months_with_hourly_values(spark, monthly_store):
+    messages = frame(spark, HOURLY_READINGS, [("M", datetime(2025, month, 1), 1) for month in (2, 7)])
+    plan = physical_plan(hourly.reconcile_with_daily(messages, monthly_store))
+    assert re.search(r"PartitionFilters: .*IN \(202502,202507\)", plan)
+
+
+def test_one_meters_history_is_not_checked_against_the_keys_of_the_fleet(spark, monthly_store):
+    readings = monthly_store.read(READINGS)
+    meter_id = readings.first().meter_id
+    history = frame(spark, RAW_READINGS, numbered((meter_id, day(n), "1", ZONE) for n in range(-366, 396)))
+    own_keys = tuples(readings.where(readings.meter_id == meter_id), *READINGS.key)
+    assert tuples(stored_keys_near(monthly_store, READINGS, history)) == own_keys
+    assert n_shuffles(stored_keys_near(monthly_store, READINGS, history)) == 0
+
+
+def test_a_lookup_prunes_months_pushes_its_filters_and_sorts_nothing(monthly_store):
+    found = lookups.look_up(monthly_store, READINGS, ZONE, date(2025, 1, 5), date(2025, 2, 5))
     plan = physical_plan(found)
     assert re.search(r"PartitionFilters: .*>= 202501.*<= 202502", plan)
     assert re.search(rf"PushedFilters: .*EqualTo\(zone_name,{ZONE}\).*GreaterThanOrEqual\(read_on,2025-01-05\)", plan)
@@ -43,7 +67,7 @@ def test_replays_collapse_before_the_one_shuffle_that_a_delivery_needs(spark, sm
     stored = stored_keys_near(Store(spark, small_dir), READINGS, delivered)
     flagged = flag_members(first_readings(delivered), stored, "is_stored")
     assert "partial_min_by" in physical_plan(flagged)
-    assert "Broadcast" not in physical_plan(flagged)
+    assert "SortMergeJoin LeftOuter" in physical_plan(flagged)
     assert n_shuffles(flagged) == 2
 
 

@@ -1,13 +1,16 @@
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from meterworks.reports import analytic, consumption, dashboards, hourly, lookups, queries
+from meterworks.reports.analytic_refresh import refresh_analytic
 from meterworks.runtime import small_table
-from meterworks.schemas import COMPLAINTS, CUSTOMERS, HOURLY_READINGS, INCIDENTS, METERS, READINGS, WEATHER
+from meterworks.schemas import COMPLAINTS, CUSTOMERS, FRAUD_CASES, HOURLY_READINGS, INCIDENTS, METERS, READINGS, WEATHER
+from meterworks.sources.parquet import in_months
 from meterworks.sources.store import Store, working_copy
-from tests.helpers import ZONE, customer, day, frame, meter, tuples, write_tables
+from tests.helpers import ZONE, customer, day, frame, meter, stop_at_call, tuples, write_tables
 
 
 def weather(offset):
@@ -24,7 +27,8 @@ def one_meter_store(spark, folder, kwh_by_day, weather_days):
     return Store(spark, write_tables(folder, tables))
 
 
-def test_a_refresh_adds_late_readings_and_readings_with_late_weather(spark, tmp_path, outputs):
+@pytest.mark.parametrize("repair", [False, True])
+def test_a_refresh_adds_late_readings_and_readings_with_late_weather(spark, tmp_path, outputs, repair):
     store = working_copy(spark, one_meter_store(spark, tmp_path / "data", {0: None, 1: 2, 70: 3}, [-300, 0, 70]).root)
     analytic.build_analytic(store, outputs)
     report = json.loads(Path(outputs.path("reports/analytic.json")).read_text())
@@ -35,11 +39,29 @@ def test_a_refresh_adds_late_readings_and_readings_with_late_weather(spark, tmp_
     store.append(WEATHER, frame(spark, WEATHER, [weather(1)]))
     store.append(READINGS, frame(spark, READINGS, [("M", day(-300), 4, ZONE), ("N", day(0), 5, ZONE)]))
 
-    assert [analytic.refresh_analytic(store, outputs) for _ in range(2)] == [3, 0]
+    assert [refresh_analytic(store, outputs, repair) for _ in range(2)] == [3, 0]
     assert first_files < set(analytic.read_analytic(outputs).inputFiles())
     assert tuples(analytic.read_analytic(outputs)) == tuples(analytic.build_analytic(store, outputs))
 
 
+def test_a_refresh_opens_no_untouched_month_and_survives_a_stop(spark, store, outputs):
+    readings = [("M", day(0), 1, ZONE), ("late_meter", day(40), 2, ZONE)]
+    stored = {CUSTOMERS: [customer("C")], METERS: [meter("M")], WEATHER: map(weather, (0, 40, 70)), READINGS: readings}
+    for table, rows in stored.items():
+        store.append(table, frame(spark, table, rows))
+    analytic.build_analytic(store, outputs)
+    for folder in (store.path(READINGS), outputs.path("analytic")):
+        for file in Path(folder, "year_month=202501").glob("*.parquet"):
+            file.write_bytes(b"Damaged on purpose, so that opening January fails.")
+
+    store.append(METERS, frame(spark, METERS, [meter("late_meter")]))
+    store.append(READINGS, frame(spark, READINGS, [("M", day(70), 3, ZONE)]))
+    with stop_at_call(analytic, "note_coverage", 1):
+        refresh_analytic(store, outputs)
+    assert refresh_analytic(store, outputs) == 0
+    assert tuples(analytic.read_analytic(outputs, in_months([202502, 202503])), "kwh") == [(2,), (3,)]
+
+
 @pytest.mark.parametrize(("n_days", "expected"), [(10, []), (11, [("electrique", 11, pytest.approx(1))])])
 def test_a_correlation_needs_more_than_ten_days(spark, tmp_path, n_days, expected):
     store = one_meter_store(spark, tmp_path, {n: 3 + n % 7 for n in range(n_days)}, range(n_days))
@@ -77,6 +99,35 @@ def test_an_unrated_complaint_counts_in_the_share_but_not_in_the_mean(spark, out
     }
 
 
+def test_headlines_of_a_hand_worked_network(spark, tmp_path):
+    winter, summer = range(6), range(190, 196)
+    home = [("M", day(n), 150_000 if n in winter else 100_000, ZONE) for n in (*winter, *summer)]
+    tables = {
+        CUSTOMERS: [customer("C")],
+        METERS: [meter("M"), ("plant", "C", ZONE, "industriel", 250, None, "communicant", None, "actif")],
+        WEATHER: [(day(n), ZONE, 5, 1, 9, 12 if n in winter else 0) for n in (*winter, *summer)],
+        READINGS: home + [("plant", read_on, 3 * kwh, ZONE) for _, read_on, kwh, _ in home],
+        HOURLY_READINGS: [("M", datetime(2025, 1, 1, hour), kwh) for hour, kwh in ((7, 1), (19, 2))],
+        INCIDENTS: [(None,) * 7] * 7,
+        FRAUD_CASES: [("M", None, None, None)] * 2,
+        COMPLAINTS: [(1, "C", day(0), "web", rating, None) for rating in (1, 4, 4, None)],
+    }
+    headlines = queries.dashboard_headlines(spark, write_tables(tmp_path, tables))
+    assert tuples(headlines, "dashboard", "label", "display") == [
+        ("customer_relations", "complaints", "4 complaints"),
+        ("customer_relations", "dissatisfied_pct", "25%"),
+        ("customer_relations", "mean_rating", "3.0/5"),
+        ("customer_relations", "web", "4 complaints"),
+        ("finance", "annual_gwh", "3.0 GWh/year"),
+        ("finance", "fraud_cases", "2 cases"),
+        ("finance", "industrial_pct", "75%"),
+        ("operations", "electric_correlation", "+1.00 (Pearson r)"),
+        ("operations", "incidents_per_year", "3 incidents/year"),
+        ("operations", "peak_hour", "19 h"),
+        ("operations", "winter_uplift_pct", "+50%"),
+    ]
+
+
 def test_headlines_without_data_say_so(spark, empty_dir):
     assert tuples(queries.dashboard_headlines(spark, empty_dir).drop("panel")) == [
         ("customer_relations", "complaints", 0, "0 complaints"),
