@@ -1,10 +1,18 @@
 """Texts and tables for the corpus tests. Every text here is made up."""
 
+import base64
 import os
 import random
+import zlib
+from pathlib import Path
 
+import tiktoken
+
+from meterworks.llm.byte_bpe import SPLIT_PATTERN
+from meterworks.llm.tables import tokenizer_file
 from meterworks.runtime import small_table
 
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Made-up awkward texts: blanks, control characters, rare white space, combining marks and special strings.
@@ -79,3 +87,13 @@ def junk(rng: random.Random, n_words: int) -> str:
 
 def supplied(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
+
+
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
+def tiktoken_encoding(name: str) -> tiktoken.Encoding:
+    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
