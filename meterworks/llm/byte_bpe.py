@@ -5,7 +5,7 @@ and may end in the middle of a character of the text.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,60 +13,128 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from meterworks.llm.arrays import binary_array, bounds_of, bytes_of, list_array, owners, ranges, row_sums, struct_array
 from meterworks.llm.batches import over_texts, slices, with_fields
-from meterworks.llm.pieces import PIECE_SLICE_BYTES, Pieces, cut_pieces
+from meterworks.llm.pieces import PIECE_SLICE_BYTES, cut_pieces
 
-# Contractions; letters, digits or symbols with one leading space; white space.
+# The library's byte-level pre-tokeniser has this pattern built in: contractions; letters, digits or symbols with
+# one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+COLUMNS = {
+    "token_ids": "array<int>",
+    "packed_ids": "binary",
+    "n_tokens": "long",
+    "token_starts": "array<int>",
+    "token_ends": "array<int>",
+    "n_split_tokens": "long",
+    "decoded_bytes": "binary",
+}
+
 # Visible Latin-1 characters stand for their own byte; the other bytes take the characters from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
 _BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_INVISIBLE)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 
-_CHARACTERS_AT_ONCE = 1 << 14
-_PIECES_AT_ONCE = 1 << 17
+_FROM_OFFSETS = {"token_starts", "token_ends", "n_split_tokens"}
+_CHARACTERS_AT_ONCE = 1 << 12
+_PIECES_AT_ONCE = 1 << 16
 
 
-def load_tokenizer(ranks_file: str) -> Tokenizer:
-    """Build a tokenizer from lines of a base64 token and its rank. Only the submitting machine reads the file.
+class ByteBPE:
+    """A vocabulary, read on the submitting machine from lines of a base64 token and its rank.
 
     Two neighbours merge whenever their bytes together are a token, in the order of that token's rank.
     """
-    lines = map(bytes.split, Path(ranks_file).read_bytes().strip().splitlines())
-    ranks = {base64.b64decode(code).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(rank) for code, rank in lines}
-    merges = [
-        (token[:cut], token[cut:])
-        for token in sorted(ranks, key=ranks.get)
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    ]
-    tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [
-            pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-        ]
-    )
-    return tokenizer
-
-
-def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
-    """Add the ``token_ids`` of every whole ``text`` and their number ``n_tokens``, by a loaded tokenizer.
 
-    With ``offsets``, also add ``token_starts`` and ``token_ends``: the half-open span of each token in code points.
-    Tokens that share a character all span the whole of it. Special strings are ordinary text. Null and empty texts
-    have no tokens. Rows are neither added nor dropped; columns with the names of the results are replaced.
+    def __init__(self, ranks_file: str):
+        lines = map(bytes.split, Path(ranks_file).read_bytes().strip().splitlines())
+        ranks = {base64.b64decode(code).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(n) for code, n in lines}
+        merges = [
+            (token[:cut], token[cut:])
+            for token in sorted(ranks, key=ranks.get)
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        # Pieces are distinct before they reach the model, so its own cache would never be hit.
+        self.tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True, cache_capacity=0))
+        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        token_bytes = {rank: token.translate(_CHARACTER_TO_BYTE).encode("latin-1") for token, rank in ranks.items()}
+        self.token_bytes = pa.array(map(token_bytes.get, range(max(token_bytes) + 1)), pa.large_binary())
+
+    def encode_texts(self, texts: pa.LargeBinaryArray, columns: Sequence[str]) -> pa.StructArray:
+        """Encode the distinct pieces of a batch, and assemble each text from the tokens of its pieces."""
+        pieces, offsets = cut_pieces(texts), not _FROM_OFFSETS.isdisjoint(columns)
+        widths = np.fromiter(map(len, pieces.distinct), np.int64)
+        ids, spans, n_tokens = self._encode_pieces(pieces.distinct, widths, offsets)
+        first_token = bounds_of(n_tokens)
+
+        def assemble(some: slice) -> pa.StructArray:
+            bounds = pieces.bounds[some.start : some.stop + 1]
+            used, bounds = pieces.indices[bounds[0] : bounds[-1]], bounds - bounds[0]
+            tokens, token_bounds = ranges(first_token[used], n_tokens[used]), bounds_of(n_tokens[used])[bounds]
+            flat_ids = ids[tokens]
+            fields = {
+                "token_ids": list_array(flat_ids, token_bounds),
+                "packed_ids": binary_array(flat_ids.astype("<u4").view(np.uint8), 4 * token_bounds),
+                "n_tokens": np.diff(token_bounds),
+            }
+            if offsets:
+                position = bounds_of(widths[used])
+                shift = np.repeat((position[:-1] - position[bounds][owners(bounds)]).astype(np.int32), n_tokens[used])
+                starts, ends = spans[tokens, 0] + shift, spans[tokens, 1] + shift
+                fields["token_starts"], fields["token_ends"] = (list_array(x, token_bounds) for x in (starts, ends))
+                overlaps = np.append(starts < np.roll(ends, 1), False)
+                overlaps[token_bounds] = False
+                fields["n_split_tokens"] = row_sums(overlaps, token_bounds)
+            if "decoded_bytes" in columns:
+                fields["decoded_bytes"] = self.decode_ids(fields["token_ids"])
+            return struct_array(**{name: fields[name] for name in columns})
+
+        return pa.concat_arrays([assemble(some) for some in slices(np.diff(pieces.bounds), _PIECES_AT_ONCE)])
+
+    def decode_ids(self, sequences: pa.ListArray) -> pa.Array:
+        """The bytes of each sequence; null for a null sequence or one with a null or unknown id."""
+        ids = sequences.flatten().fill_null(-1).to_numpy()
+        bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
+        tokens = self.token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.token_bytes))))
+        is_valid = np.asarray(sequences.is_valid())
+        if tokens.null_count:
+            is_valid, tokens = is_valid & (row_sums(np.asarray(tokens.is_null()), bounds) == 0), tokens.fill_null(b"")
+        data, token_bounds = bytes_of(tokens)
+        return pc.if_else(is_valid, binary_array(data, token_bounds[bounds]), None)
+
+    def _encode_pieces(self, pieces: list[str], widths: np.ndarray, offsets: bool) -> tuple[np.ndarray, ...]:
+        """The ids of the pieces' tokens, their spans within the piece if wanted, and how many each piece has."""
+        ids, spans, n_tokens = [np.zeros(0, np.int32)], [np.zeros((0, 2), np.int32)], np.zeros_like(widths)
+        for some in slices(widths, _CHARACTERS_AT_ONCE):
+            encoding = self.tokenizer.encode(pieces[some], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            n_tokens[some] = np.bincount(encoding.word_ids)
+            if offsets:
+                spans.append(np.array(encoding.offsets, np.int32))
+        return np.concatenate(ids), np.concatenate(spans), n_tokens
+
+
+def encode(docs: DataFrame, bpe: ByteBPE, columns: Sequence[str] = ("token_ids", "n_tokens")) -> DataFrame:
+    """Encode every whole ``text``, and add the chosen ``columns`` out of these:
+
+    - ``token_ids``, or ``packed_ids``: the same as little-endian 32-bit numbers, as training files hold them;
+    - ``token_starts``, ``token_ends``: half-open spans in code points. Tokens that share a character all span it;
+    - ``n_tokens``, and ``n_split_tokens``: how many of them begin in the middle of a character;
+    - ``decoded_bytes``: the ids decoded again, to verify them without a second Python process per task.
+
+    Special strings are ordinary text. Null and empty texts have no tokens. Rows are neither added nor dropped;
+    columns with the chosen names are replaced.
     """
-    returns = "token_ids array<int>, n_tokens long" + ", token_starts array<int>, token_ends array<int>" * offsets
-    encoded = over_texts(lambda texts: encode_texts(texts, tokenizer, offsets), returns, limit=PIECE_SLICE_BYTES)
+    returns = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+    encoded = over_texts(lambda texts: bpe.encode_texts(texts, columns), returns, limit=PIECE_SLICE_BYTES)
     return with_fields(docs, encoded)
 
 
-def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decode(rows: DataFrame, bpe: ByteBPE) -> DataFrame:
     """Add the ``decoded_bytes`` that ``token_ids`` stand for, and ``decoded_text``.
 
     The bytes are joined before they are read as UTF-8, which mends characters that were split between tokens.
@@ -74,57 +142,12 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     or one with a null or unknown id, decodes to null. Rows are neither added nor dropped; columns of these two
     names are replaced.
     """
-    spellings = (tokenizer.id_to_token(token_id) for token_id in range(max(tokenizer.get_vocab().values()) + 1))
-    tokens = [None if token is None else token.translate(_CHARACTER_TO_BYTE).encode("latin-1") for token in spellings]
-    vocabulary = pa.array(tokens, pa.large_binary())
 
-    def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sequences in batches:
             for some in slices(pc.list_value_length(sequences).fill_null(0)):
-                yield _join_tokens(sequences[some], vocabulary)
+                yield bpe.decode_ids(sequences[some])
 
-    rows = rows.withColumn("decoded_bytes", F.arrow_udf(join_tokens, "binary")(F.col("token_ids").cast("array<int>")))
+    decoded = F.arrow_udf(decode_batches, "binary")(F.col("token_ids").cast("array<int>"))
+    rows = rows.withColumn("decoded_bytes", decoded)
     return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
-
-
-def encode_texts(texts: pa.LargeBinaryArray, tokenizer: Tokenizer, offsets: bool) -> pa.StructArray:
-    """Encode the distinct pieces of a batch, and assemble each text from the tokens of its pieces."""
-    pieces = cut_pieces(texts)
-    widths = np.fromiter(map(len, pieces.distinct), np.int64)
-    ids, spans, n_tokens = _encode_pieces(pieces, widths, tokenizer, offsets)
-    first_token = bounds_of(n_tokens)
-
-    def assemble(some: slice) -> pa.StructArray:
-        bounds = pieces.bounds[some.start : some.stop + 1]
-        used, bounds = pieces.indices[bounds[0] : bounds[-1]], bounds - bounds[0]
-        tokens, token_bounds = ranges(first_token[used], n_tokens[used]), bounds_of(n_tokens[used])[bounds]
-        fields = {"token_ids": list_array(ids[tokens], token_bounds), "n_tokens": np.diff(token_bounds)}
-        if offsets:
-            position = bounds_of(widths[used])
-            shift = np.repeat((position[:-1] - position[bounds][owners(bounds)]).astype(np.int32), n_tokens[used])
-            fields["token_starts"] = list_array(spans[tokens, 0] + shift, token_bounds)
-            fields["token_ends"] = list_array(spans[tokens, 1] + shift, token_bounds)
-        return struct_array(**fields)
-
-    return pa.concat_arrays([assemble(some) for some in slices(np.diff(pieces.bounds), _PIECES_AT_ONCE)])
-
-
-def _encode_pieces(pieces: Pieces, widths: np.ndarray, tokenizer: Tokenizer, offsets: bool) -> tuple[np.ndarray, ...]:
-    """The ids of the distinct pieces' tokens, their spans within the piece, and how many each piece has."""
-    ids, spans, n_tokens = [np.zeros(0, np.int32)], [np.zeros((0, 2), np.int32)], np.zeros_like(widths)
-    for some in slices(widths, _CHARACTERS_AT_ONCE):
-        encoding = tokenizer.encode(pieces.distinct[some], is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        n_tokens[some] = np.bincount(encoding.word_ids)
-        if offsets:
-            spans.append(np.array(encoding.offsets, np.int32))
-    return np.concatenate(ids), np.concatenate(spans), n_tokens
-
-
-def _join_tokens(sequences: pa.ListArray, vocabulary: pa.LargeBinaryArray) -> pa.Array:
-    ids = sequences.flatten().fill_null(-1).to_numpy()
-    bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
-    tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
-    data, token_bounds = bytes_of(tokens.fill_null(b""))
-    all_known = row_sums(np.asarray(tokens.is_null()), bounds) == 0
-    return pc.if_else(all_known & np.asarray(sequences.is_valid()), binary_array(data, token_bounds[bounds]), None)

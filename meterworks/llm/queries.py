@@ -1,14 +1,10 @@
 """Each corpus operator applied to a whole folder of tables, with one compact result row per input row."""
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import byte_bpe
 from meterworks.llm.boilerplate import remove_boilerplate
+from meterworks.llm.byte_bpe import ByteBPE, encode
 from meterworks.llm.decontamination import find_contamination
 from meterworks.llm.language import identify_language, learn_profiles
 from meterworks.llm.main_text import extract_main_text
@@ -78,15 +74,14 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    tokenizer = byte_bpe.load_tokenizer(tokenizer_file(BYTE_BPE, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    reach = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long")
-    return byte_bpe.decode(encoded.withColumn("n_chars_covered", reach), tokenizer).select(
+    bpe = ByteBPE(tokenizer_file(BYTE_BPE, tokenizer_dir))
+    columns = ("n_tokens", "packed_ids", "decoded_bytes", "n_split_tokens")
+    return encode(read_table(spark, data_dir, "documents"), bpe, columns).select(
         "doc_id",
         "n_tokens",
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars_covered",
+        "n_split_tokens",
     )
 
 
@@ -94,8 +89,3 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the largest inner product, on quantised components."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantise(F.col("embedding")))
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
-
-
-def _digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for sequences in batches:
-        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences])
