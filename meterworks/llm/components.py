@@ -68,7 +68,7 @@ def links_between_labels(members: DataFrame, payloads: DataFrame, test: LinkTest
             (F.col("block") <= F.col("partner")).alias("is_left"),
             (F.col("block") >= F.col("partner")).alias("is_right"),
             "label",
-            *payloads.drop("id").columns,
+            *payloads.columns,
         )
     )
 
@@ -78,7 +78,9 @@ def links_between_labels(members: DataFrame, payloads: DataFrame, test: LinkTest
             if len(links):
                 yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "a long, b long")
+    # Which links span a tile depends on its order, and a retried task must choose the same ones.
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "id", "label", F.xxhash64(*payloads.columns))
+    return ordered.mapInArrow(link_tiles, "a long, b long")
 
 
 def _ordered(first: Column, second: Column) -> tuple[Column, Column]:
