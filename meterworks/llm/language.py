@@ -21,6 +21,7 @@ PROFILE_SIZE = 1000
 MAX_PROFILE_ROWS = 1_000_000
 
 _CODE_POINT_BITS = 21
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 def learn_profiles(docs: DataFrame, profile_size: int = PROFILE_SIZE) -> DataFrame:
@@ -85,13 +86,26 @@ class _Profiles:
 
 
 def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, and how often each occurs."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")
+    """The distinct n-grams in ascending order, and how often each occurs. A long text is counted in stretches."""
+    padded = f" {text.lower()}  "
+    starts = range(0, len(padded) - 2, _CHARACTERS_AT_ONCE)
+    stretches = [_count_stretch(padded[start : start + _CHARACTERS_AT_ONCE + 2]) for start in starts]
+    if len(stretches) == 1:
+        return stretches[0]
+    ngrams, counts = map(np.concatenate, zip(*stretches, strict=True))
+    distinct, which = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
+def _count_stretch(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin before the last two characters, which belong to the next stretch."""
+    characters = np.frombuffer(stretch.encode("utf-32-le"), "<U1")
     letter = np.strings.isalpha(characters)
-    singles = np.where(letter, characters.view("<u4"), SPACE).astype(np.int64)
-    pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | singles[2:]
-    within_words = [singles[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]]
+    codes = np.where(letter, characters.view("<u4"), SPACE).astype(np.int64)
+    singles = codes[:-2]
+    pairs = singles << _CODE_POINT_BITS | codes[1:-1]
+    triples = pairs << _CODE_POINT_BITS | codes[2:]
+    within_words = [singles[letter[:-2]], pairs[letter[:-2] | letter[1:-1]], triples[letter[1:-1]]]
     return np.unique(np.concatenate(within_words), return_counts=True)
 
 

@@ -39,7 +39,8 @@ def training(spark):
 @pytest.mark.parametrize("size", [30, 1000])
 def test_predictions_follow_the_out_of_place_distance(spark, training, size):
     texts = ["the other dog", "DIE FAULE KATZE", "выпей чаю", "the " * 50 + SAMPLES["de"] * 20_000, *ODD_TEXTS]
-    found = by_id(identify_language(documents(spark, texts), learn_profiles(training, size), size), "lang_pred", "score")
+    identified = identify_language(documents(spark, texts), learn_profiles(training, size), size)
+    found = by_id(identified, "lang_pred", "score")
     assert found == [nearest(text, size) for text in texts]
     assert [lang for lang, _ in found[:7]] == ["en", "de", "ru", "de", "und", "und", "und"]
 
