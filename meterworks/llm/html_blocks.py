@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -36,13 +36,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass
 class Block:
-    """A run of text between two block-level tags, with its white space normalised."""
+    """A run of text between two block-level tags, with its white space normalised.
+
+    ``title_distance`` is how many elements further out than the page's title one must look to find the block.
+    """
 
     text: str
     link_density: float
     is_heading: bool
     in_article: bool = False
     in_furniture: bool = False
+    title_distance: int | None = None
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -71,6 +75,7 @@ class _Reader(HTMLParser):
         self.open_tags, self.open_roles = Counter(), Counter()
         self.n_titles = 0
         self.articles: list[range] = []
+        self.titled: list[tuple[str, range]] = []
         self.furniture: list[tuple[range, bool]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -117,6 +122,16 @@ class _Reader(HTMLParser):
         ]
         for block in self._within(furniture):
             block.in_furniture = True
+        self._measure_from_title()
+
+    def _measure_from_title(self) -> None:
+        titles = (span for tag, span in self.titled if tag == "h1" and span)
+        inner = next((span for span in titles if not self.blocks[span.start].in_furniture), None)
+        around = [span for _, span in self.titled if inner.start in span] if inner else []
+        for distance, span in enumerate(around):
+            for at in chain(range(span.start, inner.start), range(inner.stop, span.stop)) if distance else span:
+                self.blocks[at].title_distance = distance
+            inner = span
 
     def _role(self, tag: str, attributes: dict[str, str | None]) -> str | None:
         if tag in _UNREAD_TAGS:
@@ -150,10 +165,13 @@ class _Reader(HTMLParser):
         self.open_tags[element.tag] -= 1
         self.open_roles[element.role] -= 1
         span = range(element.first_block, len(self.blocks))
+        has_title = self.n_titles > element.titles_before
+        if has_title:
+            self.titled.append((element.tag, span))
         if element.role == "article":
             self.articles.append(span)
         elif element.role == "furniture":
-            self.furniture.append((span, self.n_titles > element.titles_before))
+            self.furniture.append((span, has_title))
 
     def _end_block(self) -> None:
         if self.fragments:

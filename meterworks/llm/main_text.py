@@ -3,8 +3,10 @@
 The first pass judges each block alone, by its length, stop-word density and link density. The second lets the blocks
 that were too short to judge inherit a label from their nearest decided neighbours. The page's own landmarks count as
 evidence: what it calls a menu, advert or comment is bad, and within its article only links speak against a block.
+Where no article is marked, an element that holds the title, most of the prose and no menu stands in for it.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -60,6 +62,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None) -> Data
 def main_text(html: str, rules: BlockRules) -> str:
     """The good blocks of one page."""
     blocks = split_blocks(html)
+    if not any(block.in_article for block in blocks):
+        for block in _implied_article(blocks, rules):
+            block.in_article = True
     labels = [classify(block, rules) for block in blocks]
     inside = [at for at, block in enumerate(blocks) if block.in_article and not block.in_furniture]
     own_labels = [labels[at] for at in inside]
@@ -107,6 +112,20 @@ def inherit(labels: list[str], edge: str) -> list[str]:
     return labels
 
 
+def _implied_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks of the smallest element around the title that has most of the prose, unless it has a menu too."""
+    prose = Counter()
+    for block in blocks:
+        if classify(block, rules) in (GOOD, NEAR_GOOD) and not block.is_heading:
+            prose[block.title_distance] += len(block.text)
+    distances = sorted(prose.keys() - {None})
+    within, half = accumulate(prose[distance] for distance in distances), prose.total() / 2
+    reach = next((far for far, length in zip(distances, within, strict=True) if length > half), -1)
+    inside = [block for block in blocks if block.title_distance is not None and block.title_distance <= reach]
+    has_menu = any(block.link_density > rules.max_article_link_density and not block.is_heading for block in inside)
+    return [] if has_menu or len(inside) == len(blocks) else inside
+
+
 def _nearest_decided(labels: list[str], edge: str) -> list[str]:
     """For each block, the last good or bad label before it."""
     return list(accumulate(labels, lambda last, label: label if label in (GOOD, BAD) else last, initial=edge))[:-1]

@@ -5,7 +5,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterworks.llm.html_blocks import split_blocks
-from meterworks.llm.main_text import BAD, GOOD, NEAR_GOOD, SHORT, BlockRules, classify, extract_main_text, inherit, main_text
+from meterworks.llm.main_text import (
+    BAD,
+    GOOD,
+    NEAR_GOOD,
+    SHORT,
+    BlockRules,
+    classify,
+    extract_main_text,
+    inherit,
+    main_text,
+)
 from meterworks.runtime import small_table
 from tests.llm.corpora import keeps_clashing_columns, with_clashing_columns
 
@@ -28,9 +38,14 @@ def test_the_second_pass_inherits_from_the_nearest_decided_neighbours():
 
 PAGES = {
     "no landmarks": (
-        f"{LINKS}<div>Log in</div><h1>Flood</h1><div>{LONG}</div><div>Yes.</div><div>{LONG}</div>{LINKS}<div>2031</div>",
+        f"{LINKS}<div>Log in</div><h1>Flood</h1><div>{LONG}</div><div>Yes.</div><div>{LONG}</div>{LINKS}2031",
         f"Flood {LONG} Yes. {LONG}",
     ),
+    "unnamed elements": (
+        f"<body>{LINKS}<div>{MEDIUM}</div><div><h1>Flood</h1><div><p>{LONG}<p>{LONG}</div><div><p>End.</div></div>"
+        f"<div><div>A reader</div><div>{LONG}</div></div>",
+        f"Flood {LONG} {LONG} End.",
+    ),
     "furniture": (
         f"<title>Site</title><header><h1>Site</h1></header><div class='cookieNotice'>{LONG}</div><main><article>"
         f"<header><h1>Flood</h1></header><p>{LONG}<div id=ad-2>{LONG}</div><p>End.<footer>Tags</footer></article>"
