@@ -39,16 +39,16 @@ def train_on_labels(
 
     The pairs are drawn from at most ``max_rows`` labelled rows of each kind, chosen by hash. The threshold is the
     ``reject_share`` quantile over all documents; by default that is the share of them that would be labelled 0,
-    judged from their strengths. Null labels, labels without a document and texts without words are ignored, and a
-    repeated label counts once. Unless both labels occur, the model accepts every text that has a word.
+    judged from their strengths. Null labels, labels without a document and texts without words are ignored, and
+    copies of a labelled text count once. Unless both labels occur, the model accepts every text that has a word.
     """
     measured = _measured(docs)
     verdicts = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct()
-    labelled = written_aside(measured.join(verdicts, "doc_id").drop("doc_id"))
+    labelled = written_aside(measured.join(verdicts, "doc_id").drop("doc_id").distinct())
     totals = dict(labelled.groupBy("quality").count().collect())
     if len(totals) < 2:
         return QualityModel()
-    bad, good = (_sample(labelled.where(F.col("quality") == label), max_rows) for label in (0, 1))
+    bad, good = (_sample(labelled.where(F.col("quality") == label), totals[label], max_rows) for label in (0, 1))
 
     random, n_pairs = np.random.default_rng(0), _PAIRS_PER_ROW * max(len(good), len(bad))
     winners, losers = (rows[random.permutation(n_pairs) % len(rows)] for rows in (good, bad))
@@ -68,7 +68,7 @@ def train_on_preferences(
     """Learn from at most ``max_rows`` judged pairs (winner_id, loser_id), chosen by hash.
 
     The threshold is the ``reject_share`` quantile over all documents. Pairs that name no document with words are
-    ignored; without any pair, the model accepts every text that has a word.
+    ignored, and a repeated pair counts once. Without any pair, the model accepts every text that has a word.
     """
     measured = _measured(docs)
     pairs = (
@@ -77,7 +77,8 @@ def train_on_preferences(
         .join(measured.alias("loser"), F.col("loser_id") == F.col("loser.doc_id"))
         .select(*((F.col(f"winner.{name}") - F.col(f"loser.{name}")).alias(name) for name in FEATURES))
     )
-    differences = _sample(pairs, max_rows)
+    pairs = written_aside(pairs.distinct())
+    differences = _sample(pairs, pairs.count(), max_rows)
     if not len(differences):
         return QualityModel()
     weights = _minimise_logistic_loss(differences)
@@ -115,9 +116,12 @@ def _strength(features: list[Column], weights) -> Column:
     return sum(feature * float(weight) for feature, weight in zip(features, weights, strict=True))
 
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """The features of at most ``size`` rows. Neither ids nor partitioning affect the choice or its order."""
-    chosen = rows.select(*FEATURES).orderBy(F.xxhash64(*FEATURES)).limit(size).toArrow()
+def _sample(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
+    """The features of at most ``size`` distinct rows. Neither ids nor partitioning affect the choice or its order."""
+    lot = F.xxhash64(*FEATURES)
+    # Only rows that stand a chance travel to the task that makes the final choice.
+    likely = rows.select(*FEATURES).where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(n_rows, 1))
+    chosen = likely.orderBy(lot).limit(size).toArrow()
     return np.column_stack([chosen[name].to_numpy() for name in FEATURES])
 
 
