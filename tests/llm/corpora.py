@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "12 345 !!! ...",
     "It's  they'RE\n\n  we'll   \n go ",
     "nul\x00inside \x1c\x1f separators\x7f",
-    "no break   em　 wide \u0085 next line ​",
-    "ΟΔΥΣΣΕΥΣ İstanbul STRAẞE é ́x ﬁn Ⅷ ½",
-    "漢字かな交じり文 한국어 🙂👩‍👩‍👧 عربى हिन्दी",
+    "no\u00a0break \u2003 em\u3000 wide \u0085 next\u2028line \u200b",
+    "ΟΔΥΣΣΕΥΣ İstanbul STRAẞE e\u0301 \u0301x ﬁn Ⅷ ½",
+    "漢字かな交じり文 한국어 🙂👩\u200d👩\u200d👧 عربى हिन्दी",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "a" * 3001,
     "ab" * 700 + " " + "=" * 999,

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from meterworks.llm import queries
+from meterworks.llm.__main__ import main
 from meterworks.llm.tables import BYTE_BPE, WORD_BPE, tokenizer_file
 from meterworks.plain_sql import statement
 from meterworks.runtime import concurrently
@@ -103,3 +104,8 @@ def test_empty_tables_give_empty_results(spark, results, medium_dir, tmp_path):
         pq.write_table(pq.read_schema(supplied(medium_dir, table)).empty_table(), supplied(tmp_path, table))
     for query, result in run(spark, tmp_path, ALL).items():
         assert_same_rows(result, results[query].slice(0, 0))
+
+
+def test_the_command_line_writes_a_result(results, medium_dir, tmp_path):
+    main(["nearest-vectors", "--data", medium_dir, "--out", str(tmp_path / "out")])
+    assert_same_rows(pq.read_table(tmp_path / "out"), results[queries.nearest_vectors])
