@@ -94,7 +94,11 @@ def test_intensity_adds_the_means_of_meters_and_needs_a_positive_divisor(run):
         reports.consumption_intensity,
         customers=[holder("A", None, 2, 10), holder("B", None, 0, 2), holder("C", None, None, 0), holder("mute")],
         meters=[meter("A1", "A"), ended(meter("A2", "A")), meter("B1", "B"), meter("C1"), meter("D1", "mute")],
-        readings=history("A1", [2, 6, None]) + history("D1", [None]) + [(m, day(0), 6, ZONE) for m in ("A2", "B1", "C1")],
+        readings=[
+            *history("A1", [2, 6, None]),
+            *history("D1", [None]),
+            *((name, day(0), 6, ZONE) for name in ("A2", "B1", "C1")),
+        ],
     ) == [
         ("A", "particulier", 2, 10, 1, 5, 0.5),
         ("B", "particulier", 1, 6, 3, None, 1.5),
