@@ -77,6 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
 
 def _dealt_into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """(shard, text, given), the last being the caller's other columns. Copies stay together unless they are many."""
+    # A placeholder keeps the text's position among the columns without shuffling it twice.
     given = F.struct("*").withField("text", F.lit(False)).alias("given")
     rows = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("salt"), given)
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
