@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, chain
+from itertools import accumulate, chain, takewhile
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -155,6 +155,11 @@ class _Reader(HTMLParser):
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this kind, if any, and all that were left open inside it."""
         n_open = self.open_tags[tag]
+        if n_open and tag not in _BLOCK_TAGS and tag not in _UNREAD_TAGS:
+            # The end of a link or an emphasis never ends a block that began inside it.
+            inline = takewhile(lambda element: element.tag not in _BLOCK_TAGS, reversed(self.open_elements))
+            if all(element.tag != tag for element in inline):
+                return
         while n_open and self.open_tags[tag] == n_open:
             self._close_innermost()
 

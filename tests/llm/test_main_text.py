@@ -64,6 +64,7 @@ PAGES = {
     "no stop words": (f"{LINKS}<article><p>{KEYWORDS}</article><footer>{LONG}", KEYWORDS.strip()),
     "links in the article": (f"<article><p>{LONG}</p>{LINKS}<p>See <a href=x>this</a> too.", f"{LONG} See this too."),
     "wrapper": (f"<form><div class='has-sidebar'>{LINKS}<h1>Flood</h1><p>{LONG}</p></div></form>", f"Flood {LONG}"),
+    "misnested": (f"<a name=top><b><article><p>{LONG}</b> <a href=x>More</a><p>End.</article>", f"{LONG} More End."),
     "teaser": (f"<div><p>{LONG}</p></div>{LINKS}<article>Read next</article>", LONG),
     "only a menu": (LINKS, ""),
 }
