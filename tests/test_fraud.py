@@ -89,6 +89,13 @@ def test_folds_are_stratified_shuffled_and_independent_of_the_input_order(spark)
         assert tuples(folds.with_folds(labelled.orderBy(F.rand(1)))) == dealt
 
 
+def test_the_pooled_baseline_weighs_each_fold_by_its_meters(spark):
+    labels = {0: [1, 1, 1], 1: [1, 0], 2: [0]}
+    dealt = small_table(spark, [(fold, y) for fold, ys in labels.items() for y in ys], "fold_no int, is_fraud int")
+    assert tuples(folds.majority_baseline(dealt), "fold_no", "predicted_label") == [(0, 0), (1, 1), (2, 1)]
+    assert folds.pooled_baseline(folds.majority_baseline(dealt)).first() == pytest.approx((1 / 6, 1 / 4))
+
+
 def test_the_logistic_fit_reaches_the_optimum(meter_features, folded):
     terms, _ = logistic_optimum(folded.toPandas())
     found = dict(logistic.logistic_coefficients(meter_features).collect())
