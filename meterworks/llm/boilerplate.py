@@ -76,9 +76,11 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
     is_certain = F.col("n_sites") > math.ceil(min_sites + margin)
     recounted = (
-        on_sites.join(spread.where(~is_certain), "line_hash", "left_semi")
+        on_sites.select("line_hash", "site")
+        .distinct()
+        .join(spread.where(~is_certain), "line_hash", "left_semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"))
+        .agg(F.count("*").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     certain = spread.where(is_certain).withColumn("is_exact", F.lit(False))

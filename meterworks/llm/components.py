@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.batches import sorted_groups
+from meterworks.llm.skew import join_totals
 from meterworks.runtime import written_aside
 
 # Takes the rows of a tile, and returns a function that tells which of some rows are linked with one row.
@@ -24,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written_aside(links.toDF("a", "b").where("a != b").select(*_ordered(F.col("a"), F.col("b"))).distinct())
     while True:
         parents = edges.groupBy("high").agg(F.min("low"))
-        linked = edges.join(parents.toDF("high", "high_parent"), "high")
-        linked = linked.join(parents.toDF("low", "low_parent"), "low", "left")
+        linked = join_totals(edges, parents.toDF("high", "high_parent"), "high")
+        linked = join_totals(linked, parents.toDF("low", "low_parent"), "low", "left")
         to_parent = F.col("low") == F.col("high_parent")
         source = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
         target = F.coalesce("low_parent", "low")
@@ -59,9 +60,10 @@ def links_between_labels(members: DataFrame, payloads: DataFrame, test: LinkTest
     is_main, n_main, n_other = F.col("label") == F.col("main_label"), F.col("n_main"), F.col("n_other")
     block = F.when(is_main, n_other + F.pmod(F.xxhash64("id"), n_main)).otherwise(F.pmod(F.xxhash64("id"), n_other))
     n_partners = F.when(is_main, n_other).otherwise(n_other + n_main)
-    dealt = members.join(layouts, "group").select("group", "id", "label", block.alias("block"), n_partners.alias("n"))
     tiles = (
-        dealt.join(payloads, "id")
+        join_totals(members, layouts, "group")
+        .select("group", "id", "label", block.alias("block"), n_partners.alias("n"))
+        .join(payloads, "id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .select(
             F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import mix
 from meterworks.llm.components import connected_components, links_between_labels
+from meterworks.llm.skew import join_totals
 from meterworks.runtime import written_aside
 
 BLOCK_SIGNATURES = 4096
@@ -76,7 +77,7 @@ def near_clusters(signatures: DataFrame, index: MultiIndex, block_rows: int = BL
 
     entries = signatures.mapInArrow(index_entries, "group long, id long")
     buckets = entries.groupBy("group").agg(F.min("id").alias("pivot"), (F.count("*") - 1).alias("n_others"))
-    members = written_aside(entries.join(buckets.where("n_others > 0"), "group"))
+    members = written_aside(join_totals(entries, buckets.where("n_others > 0"), "group"))
     labels = written_aside(_labels(members, signatures, index.max_distance))
 
     labelled = members.join(labels, "id").select("group", "id", "label", F.lit(1 / block_rows).alias("weight"))

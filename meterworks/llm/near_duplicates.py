@@ -21,6 +21,7 @@ from meterworks.llm.batches import as_bytes, over_texts, slices
 from meterworks.llm.components import connected_components, links_between_labels
 from meterworks.llm.hamming_join import BLOCK_SIGNATURES, MultiIndex, near_clusters
 from meterworks.llm.shingles import SetCollection, min_hashes, reaches, shingle_sets
+from meterworks.llm.skew import join_totals
 from meterworks.runtime import broadcast_if_small, written_aside
 
 
@@ -120,7 +121,7 @@ def _confirmed_links(candidates: DataFrame, similarity: Similarity) -> DataFrame
     """Links that connect exactly what full sets connect, within the clusters of (id, text, cluster, centrality)."""
     candidates = candidates.where(F.col("text").rlike(r"[^ \t-\r]"))
     centre = F.max(F.struct("centrality", "id", "text")).alias("centre")
-    spokes = candidates.join(candidates.groupBy("cluster").agg(centre), "cluster")
+    spokes = join_totals(candidates, candidates.groupBy("cluster").agg(centre), "cluster")
     is_linked = F.arrow_udf(similarity.compare_pairs, "boolean")("text", "centre.text")
     members = spokes.select(
         F.col("cluster").alias("group"),
