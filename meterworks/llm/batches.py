@@ -23,7 +23,7 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
 
 def as_strings(texts: pa.LargeBinaryArray) -> list[str]:
     """Texts as Python strings, with U+FFFD in place of bytes that are not UTF-8."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def slices(sizes: np.ndarray | pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -10,10 +10,11 @@ from meterworks.llm.batches import as_strings
 from meterworks.llm.words import SPACE
 
 # The more text is cut at once, the more of its pieces repeat.
-PIECE_SLICE_BYTES = 8 << 20
+PIECE_SLICE_BYTES = 16 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Pieces(NamedTuple):
@@ -25,13 +26,15 @@ class Pieces(NamedTuple):
 
 
 def cut_pieces(texts: pa.LargeBinaryArray) -> Pieces:
-    """Cut before each space that is certain to be followed by something other than white space.
+    """Cut before each space that white space cannot follow, and between an ASCII letter and a full stop or comma.
 
     Both a pre-tokeniser that drops white space and one that attaches a space to the next word cut there too.
     """
     data, text_bounds = bytes_of(texts)
     is_cut = np.append(data == SPACE, True)
     is_cut[:-2] &= ~_MAY_BEGIN_SPACE[data[1:]]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = binary_array(data, cuts).dictionary_encode()

@@ -27,9 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole ``text``, without truncation or added tokens.
 
     ``tokenizer_file`` is a byte-level BPE model in the JSON format of the tokenizers library, whose pre-tokens
-    never reach across a space into the next word. Only the submitting machine reads it. A special string within a
-    text is one token. Null and empty texts count 0. Rows are neither added nor dropped; columns of these two names
-    are replaced.
+    end where a word's letters end. Only the submitting machine reads it. A special string within a text is one
+    token. Null and empty texts count 0. Rows are neither added nor dropped; columns of these two names are replaced.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text("utf-8"))
     return with_fields(docs, over_texts(counter.count, "n_bytes long, n_tokens long", limit=PIECE_SLICE_BYTES))
@@ -88,6 +87,8 @@ class TokenCounter:
         _require_plain_bpe(settings)
         tokenizer = Tokenizer.from_str(definition)
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if len(self.pre_tokenizer.pre_tokenize_str("one, two three.")) != 5:
+            raise ValueError("The tokenizer must split words from each other and from punctuation")
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
@@ -142,5 +143,7 @@ def _require_plain_bpe(settings: dict) -> None:
     options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
     for token in settings["added_tokens"]:
         options += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if token[name]]
+        if re.search("[ .,]", token["content"]):
+            options.append("spaces or punctuation in special tokens")
     if options:
         raise ValueError(f"Unsupported tokenizer options: {', '.join(sorted(set(options)))}")

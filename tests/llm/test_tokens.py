@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "　", "'s", "'", "aa", "The", "1", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" .,\n", "  ", "\u00a0", "\u3000", "'s", "'", "aa", "The", "1", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join) | st.sampled_from(ODD_TEXTS[1:]), min_size=1)
 LONG_TEXT = "Tokens of a very long text, número 7. " * 30_000
 
@@ -95,4 +95,4 @@ def test_a_character_split_between_tokens(spark, bpe):
     assert (row["token_starts"], row["token_ends"], row["n_split_tokens"]) == ([0, 1, 1], [1, 2, 2], 1)
     sequences = [row["token_ids"], row["token_ids"][:2], [], None, [64, None], [64, -1], [10**6]]
     decoded = byte_bpe.decode(small_table(spark, enumerate(sequences), "doc_id long, token_ids array<int>"), bpe)
-    assert by_id(decoded, "decoded_text") == ["a🙂", "a�", "", None, None, None, None]
+    assert by_id(decoded, "decoded_text") == ["a🙂", "a\ufffd", "", None, None, None, None]
