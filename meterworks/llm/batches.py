@@ -1,5 +1,7 @@
 """How the operators hand columns to Arrow and put their results back beside the caller's columns."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -40,14 +42,18 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 
 def over_texts(
-    compute: Callable[[pa.LargeBinaryArray], pa.Array], returns: str, column: str = "text", limit: int = SLICE_BYTES
+    compute: Callable[[pa.LargeBinaryArray], pa.Array | pa.ChunkedArray],
+    returns: str,
+    column: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``compute`` derives from slices of a text column. No other column travels to Python."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in map(as_bytes, batches):
             for rows in slices(pc.binary_length(texts), limit):
-                yield compute(texts[rows])
+                yield from pa.chunked_array(compute(texts[rows])).chunks
+        _return_free_memory()
 
     # Otherwise the optimiser copies the call into every filter on its result, and the work is done twice.
     return F.arrow_udf(evaluate, returns).asNondeterministic()(F.col(column).cast("string"))
@@ -94,3 +100,10 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     key = spare_name(docs, "document")
     packed = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(name))
     return docs.withColumn(key, document_key()).join(packed, key, "left").drop(key)
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their task, and would otherwise hold on to their peak while later stages run."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

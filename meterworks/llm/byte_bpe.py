@@ -64,7 +64,7 @@ class ByteBPE:
         token_bytes = {rank: token.translate(_CHARACTER_TO_BYTE).encode("latin-1") for token, rank in ranks.items()}
         self.token_bytes = pa.array(map(token_bytes.get, range(max(token_bytes) + 1)), pa.large_binary())
 
-    def encode_texts(self, texts: pa.LargeBinaryArray, columns: Sequence[str]) -> pa.StructArray:
+    def encode_texts(self, texts: pa.LargeBinaryArray, columns: Sequence[str]) -> pa.ChunkedArray:
         """Encode the distinct pieces of a batch, and assemble each text from the tokens of its pieces."""
         pieces, offsets = cut_pieces(texts), not _FROM_OFFSETS.isdisjoint(columns)
         widths = np.fromiter(map(len, pieces.distinct), np.int64)
@@ -93,7 +93,7 @@ class ByteBPE:
                 fields["decoded_bytes"] = self.decode_ids(fields["token_ids"])
             return struct_array(**{name: fields[name] for name in columns})
 
-        return pa.concat_arrays([assemble(some) for some in slices(np.diff(pieces.bounds), _PIECES_AT_ONCE)])
+        return pa.chunked_array([assemble(some) for some in slices(np.diff(pieces.bounds), _PIECES_AT_ONCE)])
 
     def decode_ids(self, sequences: pa.ListArray) -> pa.Array:
         """The bytes of each sequence; null for a null sequence or one with a null or unknown id."""
