@@ -19,10 +19,6 @@ from meterworks.llm.arrays import binary_array, bounds_of, bytes_of, list_array,
 from meterworks.llm.batches import over_texts, slices, with_fields
 from meterworks.llm.pieces import PIECE_SLICE_BYTES, cut_pieces
 
-# The library's byte-level pre-tokeniser has this pattern built in: contractions; letters, digits or symbols with
-# one leading space; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 COLUMNS = {
     "token_ids": "array<int>",
     "packed_ids": "binary",
@@ -46,7 +42,9 @@ _PIECES_AT_ONCE = 1 << 16
 class ByteBPE:
     """A vocabulary, read on the submitting machine from lines of a base64 token and its rank.
 
-    Two neighbours merge whenever their bytes together are a token, in the order of that token's rank.
+    Text is first split by the library's usual pattern: contractions; letters, digits or symbols with one leading
+    space; white space. Within a part, two neighbours merge whenever their bytes together are a token, in the order
+    of that token's rank.
     """
 
     def __init__(self, ranks_file: str):

@@ -8,13 +8,15 @@ from pathlib import Path
 
 import tiktoken
 
-from meterworks.llm.byte_bpe import SPLIT_PATTERN
 from meterworks.llm.tables import tokenizer_file
 from meterworks.runtime import small_table
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
+# The split pattern that belongs to the rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Made-up awkward texts: blanks, control characters, rare white space, combining marks and special strings.
 ODD_TEXTS = [
     None,
