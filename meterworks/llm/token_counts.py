@@ -3,10 +3,14 @@
 The pre-tokens of a batch lie in one ragged array of symbols. In each step every pre-token merges its own pair of
 lowest rank, all at once, and the symbols that survive are its tokens. The tokenizer file's own normaliser and
 pre-tokeniser make the pre-tokens, so Unicode is read exactly as the tokenizers library reads it.
+
+A very long pre-token would need one step for each of thousands of ranks. It is therefore cut wherever no merge can
+ever join two neighbours, and its parts then merge side by side to the same result.
 """
 
 import json
 import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from meterworks.llm.arrays import bounds_of, row_sums, run_bounds, struct_array
+from meterworks.llm.arrays import bounds_of, owners, ranges, row_sums, run_bounds, struct_array
 from meterworks.llm.batches import over_texts, slices, with_fields
 from meterworks.llm.pieces import PIECE_SLICE_BYTES, cut_pieces
 
 _NO_MERGE = np.iinfo(np.int32).max
+_NO_PAIR = np.iinfo(np.int64).max
 _CHARACTERS_AT_ONCE = 1 << 17
+_LONG_SEQUENCE = 512
+_STEPS_BETWEEN_CUTS = 16
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -38,21 +45,30 @@ class MergeTable:
     """The merges of a BPE model, given in order of rank as rows of (left, right, merged) symbol."""
 
     def __init__(self, merges: np.ndarray):
-        left, right, self.merged = merges.T
-        made_at = np.full(merges.max(initial=0) + 1, -1)
+        self.left, self.right, self.merged = merges.T
+        self.n_symbols = merges.max(initial=0) + 1
+        made_at = np.full(self.n_symbols, -1)
         np.maximum.at(made_at, self.merged, np.arange(len(merges)))
-        if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merges))).any():
+        if (np.maximum(made_at[self.left], made_at[self.right]) >= np.arange(len(merges))).any():
             raise ValueError("Every merge must rank after the merges that make its two parts")
-        pairs = left << 32 | right
+        pairs = _pack(self.left, self.right)
         order = np.argsort(pairs)
-        self.pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self.pairs = np.append(pairs[order], _NO_PAIR)
         self.ranks = np.append(order, _NO_MERGE).astype(np.int32)
 
-    def count_survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols each non-empty sequence has left when none of its pairs can merge."""
+    def count_survivors(self, symbols: np.ndarray, lengths: np.ndarray, cut_from: int = _LONG_SEQUENCE) -> np.ndarray:
+        """How many symbols each non-empty sequence has left when none of its pairs can merge.
+
+        Sequences are cut into independent parts if one has ``cut_from`` symbols. That never changes a count.
+        """
         survivors, active = lengths.copy(), np.arange(len(lengths))
         ranks = self._rank(symbols, np.roll(symbols, -1))
+        step, worth_cutting = 0, lengths.max(initial=0) >= cut_from
         while len(active):
+            if worth_cutting and step % _STEPS_BETWEEN_CUTS == 0:
+                origins, lengths = self._independent_parts(symbols, lengths)
+                active = active[origins]
+            step += 1
             bounds = bounds_of(lengths)
             ranks[bounds[1:] - 1] = _NO_MERGE
             lowest = np.minimum.reduceat(ranks, bounds[:-1])
@@ -61,8 +77,9 @@ class MergeTable:
             at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
             merged = self.merged[ranks[at]]
 
-            survivors[active] = lengths = lengths - np.diff(np.searchsorted(at, bounds))
-            active, lengths = active[unfinished], lengths[unfinished]
+            n_merged = np.diff(np.searchsorted(at, bounds))
+            np.subtract.at(survivors, active, n_merged)
+            active, lengths = active[unfinished], (lengths - n_merged)[unfinished]
             stays[at + 1] = False
             ranks[at] = -1
             symbols, ranks = symbols[stays], ranks[stays]
@@ -74,10 +91,35 @@ class MergeTable:
         return survivors
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
+        pairs = _pack(left, right)
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.ranks[found], _NO_MERGE)
 
+    def _independent_parts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut between neighbours that can never be in one token. Gives each part's sequence and its length."""
+        pairs, bounds = _pack(symbols[:-1], symbols[1:]), bounds_of(lengths)
+        is_cut = np.pad(self._joinable[np.searchsorted(self._joinable, pairs)] != pairs, 1)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return owners(bounds)[cuts[:-1]], np.diff(cuts)
+
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """The sorted pairs that meet at the seam of a merge, or do so before either of its sides is complete."""
+        by_result, n_ways = np.argsort(self.merged), np.bincount(self.merged, minlength=self.n_symbols)
+        first_way = bounds_of(n_ways)
+
+        def makers(symbols: np.ndarray) -> np.ndarray:
+            return by_result[ranges(first_way[symbols], n_ways[symbols])]
+
+        levels = [self.pairs[:-1]]
+        while len(levels[-1]):
+            left, right = np.divmod(levels[-1], 1 << 32)
+            left_undone = _pack(self.right[makers(left)], np.repeat(right, n_ways[left]))
+            right_undone = _pack(np.repeat(left, n_ways[right]), self.left[makers(right)])
+            levels.append(np.union1d(left_undone, right_undone))
+        return np.append(np.unique(np.concatenate(levels)), _NO_PAIR)
+
 
 class TokenCounter:
     """Counts the tokens of batches of texts under one tokenizer definition."""
@@ -128,6 +170,10 @@ class TokenCounter:
         return row_sums(self.merges.count_survivors(symbols, lengths), np.array(bounds)) + n_special
 
 
+def _pack(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of pairs that start at consecutive positions, as in ``aaaa``, every other one from the left."""
     order = np.arange(len(positions))

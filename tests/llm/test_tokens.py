@@ -1,4 +1,6 @@
+import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,29 @@ def test_each_sequence_merges_its_own_lowest_pair_leftmost_first():
     assert survivors.tolist() == [1, 1, 2, 2, 2, 2, 2]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=60), min_size=1))
+def test_cutting_sequences_changes_no_count_even_if_a_token_can_be_made_in_two_ways(sequences):
+    a, b, c, bc, ab, aa, abc, abca, cabc, aaabc = range(10)
+    merges = [(b, c, bc), (a, b, ab), (a, a, aa), (ab, c, abc), (a, bc, abc), (abc, a, abca), (c, abc, cabc)]
+    table = MergeTable(np.array([*merges, (aa, abc, aaabc)]))
+    symbols, lengths = np.concatenate(sequences), np.array([len(s) for s in sequences])
+    whole = table.count_survivors(symbols, lengths)
+    assert table.count_survivors(symbols, lengths, cut_from=1).tolist() == whole.tolist()
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_a_very_long_word_is_counted_exactly_in_few_steps(name):
+    definition = Path(tokenizer_file(name)).read_text("utf-8")
+    counter, library = TokenCounter(definition), Tokenizer.from_str(definition)
+    syllables = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    texts = ["".join(random.Random(0).choices(syllables, k=20_000)), "a short one", "a" * 5_001]
+    with mock.patch.object(counter.merges, "_rank", wraps=counter.merges._rank) as steps:
+        counts = counter.count(as_bytes(pa.array(texts))).field("n_tokens").to_pylist()
+    assert counts == [len(library.encode(text, add_special_tokens=False)) for text in texts]
+    assert steps.call_count < 500
+
+
 def test_merges_that_cannot_run_in_rank_order_are_refused():
     with pytest.raises(ValueError, match="rank after"):
         MergeTable(np.array([(2, 0, 3), (0, 1, 2)]))
