@@ -3,7 +3,7 @@
 Most reports take the result of ``daily_totals``, so that several of them can share one scan of the readings.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from meterworks.domain import HEATING_TYPES, RESIDENTIAL
 from meterworks.functions.calendar import month_label, season
 from meterworks.functions.energy import to_mwh
 from meterworks.functions.stats import correlation, mean, quotient, slope
+from meterworks.operators.groupings import aggregate_together
 from meterworks.operators.joins import union_all
 from meterworks.operators.medians import medians
 from meterworks.reports.analytic import ZONE_DAY, with_weather
-from meterworks.runtime import checkpoint, concurrently
 
 # A correlation or a line is reported only over at least this many days.
 MIN_DAYS = 11
@@ -23,6 +23,8 @@ MIN_DAYS = 11
 QUANTILES = {"p10_kwh": 0.1, "p50_kwh": 0.5, "p90_kwh": 0.9, "p99_kwh": 0.99}
 QUANTILE_RANK_ERROR = 0.0005
 
+_DAY_WITH_WEATHER = (*ZONE_DAY, "temp_mean", "hdd")
+
 
 def with_energy(readings: DataFrame) -> DataFrame:
     """The readings that have an energy value, which are the basis of every statistic."""
@@ -31,8 +33,15 @@ def with_energy(readings: DataFrame) -> DataFrame:
 
 def daily_totals(analytic: DataFrame, *dimensions: str) -> DataFrame:
     """``n_readings`` with a value and their ``kwh``, per zone, day and further dimensions, with the weather."""
-    groups = with_energy(analytic).groupBy(*ZONE_DAY, "temp_mean", "hdd", *dimensions)
-    return groups.agg(F.count("*").alias("n_readings"), F.sum("kwh").alias("kwh"))
+    return with_energy(analytic).groupBy(*_DAY_WITH_WEATHER, *dimensions).agg(*_energy_totals())
+
+
+def daily_and_other_totals(
+    analytic: DataFrame, dimensions: Sequence[str], other: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the ``daily_totals``, and the same totals by ``other``, where groups without a value stay."""
+    daily, others = aggregate_together(analytic, [[*_DAY_WITH_WEATHER, *dimensions], other], *_energy_totals())
+    return with_energy(daily), others
 
 
 def daily_demand(totals: DataFrame, *by: str) -> DataFrame:
@@ -63,21 +72,20 @@ def monthly_consumption(totals: DataFrame) -> DataFrame:
     )
 
 
-def median_consumption(analytic: DataFrame) -> DataFrame:
+def median_consumption(histogram: DataFrame) -> DataFrame:
     """Exact median kWh by usage type, by zone, and for homes by weekday or weekend.
 
-    The readings are first reduced to a histogram, whose size the two-decimal energy type bounds.
+    Takes the ``n_readings`` of each such group and ``level_kwh``; the two-decimal energy type bounds their number.
     """
-    histogram = with_energy(analytic).groupBy("usage_type", "zone_name", "is_weekend", "kwh").count()
     day_kind = F.when(F.col("is_weekend"), "weekend").otherwise("weekday")
     labelled = histogram.select(
-        "kwh",
-        "count",
+        "level_kwh",
+        "n_readings",
         F.col("usage_type").alias("usage_median"),
         F.col("zone_name").alias("zone_median"),
         F.when(F.col("usage_type") == RESIDENTIAL, day_kind).alias("weekend_median"),
-    ).unpivot(["kwh", "count"], None, "section", "label")
-    return medians(labelled.dropna(subset="label"), ["section", "label"], "kwh", weight="count")
+    ).unpivot(["level_kwh", "n_readings"], None, "section", "label")
+    return medians(labelled.dropna(subset="label"), ["section", "label"], "level_kwh", weight="n_readings")
 
 
 def descriptive_analyses(analytic: DataFrame) -> DataFrame:
@@ -86,16 +94,14 @@ def descriptive_analyses(analytic: DataFrame) -> DataFrame:
     def section(name: str, rows: DataFrame, label: Column | str, figure: str) -> DataFrame:
         return rows.select(F.lit(name), label, figure).toDF("section", "label", "figure")
 
-    totals, typical = concurrently(
-        analytic.sparkSession,
-        lambda: checkpoint(daily_totals(analytic, "heating_type")),
-        lambda: median_consumption(analytic),
-    )
+    readings = with_energy(analytic).withColumn("level_kwh", F.col("kwh"))
+    by_level = ["usage_type", "zone_name", "is_weekend", "level_kwh"]
+    totals, histogram = daily_and_other_totals(readings, ["heating_type"], by_level)
     return union_all(
         [
             section("seasonality", monthly_consumption(totals), month_label("month_no"), "mean_kwh"),
             section("cold_effect", heating_correlation(totals), "heating_type", "correlation"),
-            typical.withColumnRenamed("median", "figure"),
+            median_consumption(histogram).withColumnRenamed("median", "figure"),
         ]
     )
 
@@ -140,6 +146,10 @@ def climate_benchmark(analytic: DataFrame) -> DataFrame:
     return zones.withColumn("normalised_kwh", normalised).drop("total_hdd")
 
 
+def _energy_totals() -> tuple[Column, Column]:
+    return F.count("kwh").alias("n_readings"), F.sum("kwh").alias("kwh")
+
+
 def _mean_over_readings(measure: str) -> Column:
     value, weight = F.col(measure), F.col("n_readings")
     return quotient(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

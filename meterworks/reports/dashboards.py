@@ -7,6 +7,7 @@ table, from which all its panels are derived.
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,26 +30,41 @@ SUMMER_MONTHS = (6, 7, 8)
 DISSATISFIED_UP_TO = 2
 
 
+class Summary(NamedTuple):
+    """All that the dashboards need of the analytic table: its daily totals, and its meters with their usage type."""
+
+    totals: DataFrame
+    meters: DataFrame
+
+
+def summarise(analytic: DataFrame, *dimensions: str) -> Summary:
+    """Reduce the analytic table in one pass, with daily totals by the given dimensions."""
+    return Summary(*consumption.daily_and_other_totals(analytic, dimensions, ["meter_id", "usage_type"]))
+
+
 def operations(
     analytic: DataFrame,
     hourly_readings: DataFrame,
     incidents: DataFrame,
     outputs: Outputs,
     years: int = YEARS,
-    totals: DataFrame | None = None,
+    summary: Summary | None = None,
 ) -> DataFrame:
     """Network operations: seasonality, incident types, peak hour, winter uplift and sensitivity to cold.
 
     The hourly load curve and the daily demand against degree days are written as tables of their own.
-    ``totals`` are the daily totals by heating type, computed here unless given.
+    The ``summary`` by heating type is computed here unless given.
     """
-    totals, curve, incident_types = concurrently(
+    (totals, meters), incident_types = concurrently(
         outputs.spark,
-        lambda: totals or checkpoint(consumption.daily_totals(analytic, "heating_type")),
-        partial(outputs.save_parquet, "dashboards/load_curve", hourly.load_curve(hourly_readings, analytic)),
+        lambda: summary or summarise(analytic, "heating_type"),
         partial(checkpoint, incidents.groupBy("incident_type").count()),
     )
-    outputs.save_parquet("dashboards/demand_vs_hdd", consumption.daily_demand(totals))
+    curve, _ = concurrently(
+        outputs.spark,
+        partial(outputs.save_parquet, "dashboards/load_curve", hourly.load_curve(hourly_readings, meters)),
+        partial(outputs.save_parquet, "dashboards/demand_vs_hdd", consumption.daily_demand(totals)),
+    )
 
     def mean_of(month_numbers: tuple[int, ...]) -> Column:
         return F.avg(F.when(F.col("month_no").isin(*month_numbers), F.col("mean_kwh")))
@@ -135,10 +151,11 @@ def headlines(
     analytic: DataFrame, side_files: Mapping[Table, DataFrame], outputs: Outputs, years: int = YEARS
 ) -> DataFrame:
     """Write all three dashboards and return their headline figures with their display texts."""
-    shared = outputs, years, checkpoint(consumption.daily_totals(analytic, "heating_type", "usage_type"))
+    summary = summarise(analytic, "heating_type", "usage_type")
+    network_files = side_files[HOURLY_READINGS], side_files[INCIDENTS]
     builders = {
-        "operations": partial(operations, analytic, side_files[HOURLY_READINGS], side_files[INCIDENTS], *shared),
-        "finance": partial(finance, analytic, side_files[FRAUD_CASES], *shared),
+        "operations": partial(operations, analytic, *network_files, outputs, years, summary),
+        "finance": partial(finance, analytic, side_files[FRAUD_CASES], outputs, years, summary.totals),
         "customer_relations": partial(customer_relations, side_files[COMPLAINTS], outputs),
     }
     return union_all(

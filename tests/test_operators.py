@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import paging
 from meterworks.operators.dedup import keep_first
+from meterworks.operators.groupings import aggregate_together
 from meterworks.operators.isolation_forest import expected_path_length, with_anomaly_score
 from meterworks.operators.least_squares import fit_linear_models, linear_prediction
 from meterworks.operators.medians import medians
@@ -86,3 +87,12 @@ def test_anomaly_scores_approach_their_expectation(spark):
 @pytest.mark.parametrize("n_rows", [0, 1, 5])
 def test_rows_that_cannot_be_told_apart_are_unremarkable(spark, n_rows):
     assert anomaly_scores(spark, [(1.0, 1.0)] * n_rows, n_trees=3) == pytest.approx([0.5] * n_rows)
+
+
+@pytest.mark.parametrize("rows", [[("x", None, 1), ("x", 1, 2), (None, None, 4), (None, 1, None)] * 2, []])
+def test_groupings_from_one_pass_equal_separate_ones_even_with_null_keys(spark, rows):
+    table, aggregates = small_table(spark, rows, "a string, b int, n int"), (F.sum("n").alias("n"), F.count("*"))
+    groupings = [["a"], ["b", "a"], ["b"], ["a", "b"]]
+    for grouping, found in zip(groupings, aggregate_together(table, groupings, *aggregates), strict=True):
+        expected = table.groupBy(*grouping).agg(*aggregates)
+        assert (found.columns, tuples(found)) == (expected.columns, tuples(expected))
