@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.batches import document_key, join_findings, spare_name
+from meterworks.llm.copied_articles import outside_copied_articles
 from meterworks.runtime import written_aside
 
 MIN_SITES = 5
@@ -20,21 +21,25 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", max_loss: float = 1.0
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", spare_copies: bool = False
 ) -> DataFrame:
     """Remove from every ``text`` each line that occurs on at least ``min_sites`` distinct sites.
 
     Lines end at line feeds and are compared without the white space around them. Blank lines stay, and so does a
     line that few sites repeat, however often. An article that is itself copied across many sites would vanish from
-    all of them; to prevent that, lower ``max_loss``: a text that would lose a larger share of its characters stays
-    whole.
+    all of them; with ``spare_copies``, its exact and near copies keep the article's lines, at the cost of a search for
+    near duplicates. How much of a text is removed never matters.
 
     Rewrites ``text`` and adds ``n_lines`` (before) and ``n_removed``, replacing columns of those names. Rows are
     neither added nor dropped, whether or not their ``doc_id`` is null or repeated. Null and empty texts stay as
     they are and have no lines. A null site is not counted as a site, but its documents are cleaned too.
     """
     lines = written_aside(hashed_lines(docs, site))
-    doomed = lines.join(widespread_lines(lines, min_sites), "line_hash", "left_semi")
+    widespread = widespread_lines(lines, min_sites)
+    if spare_copies:
+        doomed = outside_copied_articles(docs, lines, widespread, min_sites)
+    else:
+        doomed = lines.join(widespread, "line_hash", "left_semi")
     findings = doomed.groupBy("document").agg(F.collect_set("position").alias("positions"))
 
     found, all_lines, cleaned = (spare_name(docs, name) for name in ("found", "lines", "cleaned"))
@@ -42,7 +47,7 @@ def remove_boilerplate(
     kept = F.transform(F.array_except(F.sequence(F.lit(0), n_lines - 1), positions), lambda at: F.get(all_lines, at))
     marked = join_findings(docs, findings, found).withColumn(all_lines, _lines())
     marked = marked.withColumn(cleaned, F.array_join(kept, "\n"))
-    applies = F.length(cleaned) >= (1 - max_loss) * F.length("text")
+    applies = F.col(cleaned).isNotNull()
     results = {
         "text": F.when(applies, F.col(cleaned)).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", n_lines).otherwise(0).cast("long"),

@@ -1,5 +1,7 @@
+import random
+
 from meterworks.llm.boilerplate import hashed_lines, remove_boilerplate, widespread_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 
 def test_a_line_goes_by_its_number_of_sites_not_of_copies(spark):
@@ -36,10 +38,33 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
 
 def test_a_copied_article_can_be_spared(spark):
     texts = ["A copied article.\nBye", "A copied article.\nBye", "An article of its own.\nBye"]
-    cleaned = remove_boilerplate(documents(spark, texts, sources=["a", "b", "c"]), min_sites=2, max_loss=0.5)
+    cleaned = remove_boilerplate(documents(spark, texts, sources=["a", "b", "c"]), min_sites=2, spare_copies=True)
     assert by_id(cleaned, "n_removed", "text") == [(0, texts[0]), (0, texts[1]), (1, "An article of its own.")]
 
 
+def test_only_the_lines_of_copied_articles_are_spared(spark):
+    # All pages are made up for the test.
+    rng = random.Random(0)
+    licence, quoted = prose(rng, 300), prose(rng, 100)
+    article = "\n".join(prose(rng, 60) for _ in range(3))
+    own = [prose(rng, n_words) for n_words in [5] * 3 + [200] * 12]
+    pages = [
+        *((f"{body}\n{licence}", body) for body in own[:10]),
+        *((f"{body}\n{quoted}\nShare this", body) for body in own[10:]),
+        *((text, text) for text in [article] * 3 + [f"{article} Indeed."]),
+        *((text, text) for text in [quoted] * 7 + [f"{quoted}\nIndeed."]),
+        (f"{article}\nShare this", article),
+        (f"{article}\n{licence}", article),
+        (f"{quoted}\nShare this", quoted),
+        ("Share this", ""),
+    ]
+    sources = [f"site {n}" for n in range(len(pages))]
+    docs = documents(spark, [text for text, _ in pages], [n % 2 or None for n in range(len(pages))], sources)
+    rows = remove_boilerplate(docs, spare_copies=True).collect()
+    expected = zip(sources, (text for _, text in pages), strict=True)
+    assert sorted((row.source, row.text) for row in rows) == sorted(expected)
+
+
 def test_odd_ids_repeated_rows_and_other_columns(spark):
     texts, n_odd = ["menu\none", "menu\none", "two\nmenu", "three\nmenu", *ODD_TEXTS], len(ODD_TEXTS)
     docs = documents(spark, texts, ids=[1, 1, 1, None] + [None] * n_odd, sources=["a", "a", "b", "b"] + ["a"] * n_odd)
