@@ -99,3 +99,9 @@ def test_a_resumed_load_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         drill.stop_and_resume(store, {READINGS: frame(spark, RAW_READINGS, DELIVERY)})
     assert tuples(store.read(READINGS)) == sorted(HISTORY)
+
+
+def test_a_repeated_load_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        report = ingest.ingest_all(spark, data_dir).where("table_name = 'readings'")
+    assert tuples(report, "run_no", "n_repeated", "n_skipped") == [(1, 1, 1), (2, 1, len(HISTORY))]
