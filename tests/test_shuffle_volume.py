@@ -105,3 +105,10 @@ def test_a_repeated_load_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         report = ingest.ingest_all(spark, data_dir).where("table_name = 'readings'")
     assert tuples(report, "run_no", "n_repeated", "n_skipped") == [(1, 1, 1), (2, 1, len(HISTORY))]
+
+
+def test_a_delivery_is_loaded_from_compressed_csv(spark, data_dir, tmp_path):
+    with mock.patch.object(ingest, "scratch_folder", return_value=str(tmp_path)):
+        report = ingest.ingest_csv_delivery(spark, data_dir).where("table_name = 'readings'")
+    assert tuples(report, "n_read", "n_stored") == [(len(DELIVERY), len(HISTORY))]
+    assert sum(path.stat().st_size for path in tmp_path.glob("*/part-*")) < 10 * len(DELIVERY)
