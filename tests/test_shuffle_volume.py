@@ -112,3 +112,8 @@ def test_a_delivery_is_loaded_from_compressed_csv(spark, data_dir, tmp_path):
         report = ingest.ingest_csv_delivery(spark, data_dir).where("table_name = 'readings'")
     assert tuples(report, "n_read", "n_stored") == [(len(DELIVERY), len(HISTORY))]
     assert sum(path.stat().st_size for path in tmp_path.glob("*/part-*")) < 10 * len(DELIVERY)
+
+
+def test_scoring_a_fleet_after_a_load_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        assert plans.fraud_batch_scoring(spark, data_dir).count() == len(METER_IDS)
