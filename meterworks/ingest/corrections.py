@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.energy import valid_kwh_text
 from meterworks.ingest import audit_trail
-from meterworks.runtime import broadcast_if_small, checkpoint, never_broadcast
+from meterworks.operators.key_filter import KeyFilter
+from meterworks.runtime import never_broadcast, written_aside
 from meterworks.schemas import KWH, METERS, READINGS
 from meterworks.sources.parquet import in_months, months_of
 from meterworks.sources.store import Store
@@ -20,32 +21,41 @@ def upsert_corrections(store: Store, delivered: DataFrame) -> DataFrame:
     rewritten, and old and new values are recorded first. Returns the changes as read back from the store.
     """
     store.recover()
-    changes = broadcast_if_small(_changes(store, delivered))
+    changes = written_aside(_changes(store, delivered), compact=True)
     months = months_of(changes, READINGS)
     if not months:
         return changes
 
     entry = changes.agg(audit_trail.fingerprint(changes.columns)).first()[0]
     audit_trail.record(store, audit_trail.CORRECTIONS, READINGS, changes, entry)
-    unchanged = store.read_or_empty(READINGS, in_months(months)).join(changes, _KEY, "left_anti")
+    changed, before = _filter_of(changes, _KEY), store.read_or_empty(READINGS, in_months(months))
+    spared = changed.candidates(before).join(never_broadcast(changes), _KEY, "left_anti")
+    unchanged = changed.others(before).unionByName(spared)
     corrected = changes.select(*_KEY, F.col("new_kwh").alias("kwh"), "zone_name")
     store.rewrite(READINGS, unchanged.unionByName(corrected), months)
 
-    stored = store.read(READINGS, in_months(months)).withColumnRenamed("kwh", "new_kwh")
-    return changes.select(*_KEY, "change_type", "old_kwh").join(stored, _KEY)
+    stored = changed.candidates(store.read(READINGS, in_months(months))).withColumnRenamed("kwh", "new_kwh")
+    return changes.select(*_KEY, "change_type", "old_kwh").join(never_broadcast(stored), _KEY)
+
+
+def _filter_of(rows: DataFrame, key: list[str]) -> KeyFilter:
+    return KeyFilter(rows.select(*key), rows.count())
 
 
 def _changes(store: Store, delivered: DataFrame) -> DataFrame:
+    meters = store.read(METERS).select("meter_id", F.col("zone_name").alias("meter_zone"))
+    wanted = _filter_of(meters, ["meter_id"]).candidates(delivered.dropna(subset=_KEY))
     # The aggregate passes over unusable values by itself; a filter would parse every value twice.
-    parsed = delivered.dropna(subset=_KEY).withColumn("kwh", valid_kwh_text("kwh").try_cast(KWH))
+    parsed = wanted.withColumn("kwh", valid_kwh_text("kwh").try_cast(KWH))
     usable_line = F.when(F.col("kwh").isNotNull(), F.col("line_no"))
-    latest = checkpoint(
+    latest = written_aside(
         parsed.groupBy(*_KEY)
         .agg(F.max_by("kwh", usable_line).alias("new_kwh"))
         .where(F.col("new_kwh").isNotNull())
-        .join(store.read(METERS).select("meter_id", F.col("zone_name").alias("meter_zone")), "meter_id")
+        .join(meters, "meter_id"),
+        compact=True,
     )
-    stored = store.read_or_empty(READINGS, in_months(months_of(latest, READINGS)))
+    stored = _filter_of(latest, _KEY).candidates(store.read_or_empty(READINGS, in_months(months_of(latest, READINGS))))
     is_stored = F.col("is_stored")
     return (
         latest.join(never_broadcast(stored.withColumn("is_stored", F.lit(True))), _KEY, "left")

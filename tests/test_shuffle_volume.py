@@ -117,3 +117,15 @@ def test_a_delivery_is_loaded_from_compressed_csv(spark, data_dir, tmp_path):
 def test_scoring_a_fleet_after_a_load_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         assert plans.fraud_batch_scoring(spark, data_dir).count() == len(METER_IDS)
+
+
+def test_corrections_too_many_to_broadcast_meet_few_stored_readings(spark, store):
+    store.append(METERS, frame(spark, METERS, map(meter, METER_IDS)))
+    store.append(READINGS, frame(spark, READINGS, HISTORY))
+    delivered = frame(spark, RAW_READINGS, numbered((name, day(1), "7", ZONE) for name in ("M1", "M2", "other")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(runtime, "MAX_BROADCAST_ROWS", 1):
+            changes = corrections.upsert_corrections(store, delivered)
+        assert largest_shuffle(changes) < FEW
+    assert tuples(changes, "meter_id", "old_kwh", "new_kwh") == [("M1", 1, 7), ("M2", 1, 7)]
+    assert store.read(READINGS).count() == len(HISTORY)
