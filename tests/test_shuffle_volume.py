@@ -129,3 +129,8 @@ def test_corrections_too_many_to_broadcast_meet_few_stored_readings(spark, store
         assert largest_shuffle(changes) < FEW
     assert tuples(changes, "meter_id", "old_kwh", "new_kwh") == [("M1", 1, 7), ("M2", 1, 7)]
     assert store.read(READINGS).count() == len(HISTORY)
+
+
+def test_a_trial_load_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        assert tuples(ingest.ingest_readings(spark, data_dir)) == sorted(HISTORY[1:])
