@@ -134,3 +134,9 @@ def test_corrections_too_many_to_broadcast_meet_few_stored_readings(spark, store
 def test_a_trial_load_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         assert tuples(ingest.ingest_readings(spark, data_dir)) == sorted(HISTORY[1:])
+
+
+def test_rejected_readings_are_kept_compressed(spark, store):
+    with few_bytes_checkpointed(spark):
+        ingest.load_delivery(store, {READINGS: frame(spark, RAW_READINGS, DELIVERY)})
+    assert tuples(audit_trail.rejection_summary(store, READINGS), "rule_name", "n_rows") == [("unknown", len(HISTORY))]
