@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.calendar import month_start
 from meterworks.functions.energy import total_kwh
+from meterworks.operators.daily_keys import DailyKeys
 from meterworks.operators.joins import flag_members
-from meterworks.runtime import checkpoint, scratch_folder
+from meterworks.runtime import checkpoint, never_broadcast, scratch_folder
 from meterworks.schemas import COMPLAINTS, HOURLY_READINGS, INCIDENTS, RAW_READINGS, READINGS, Table
 from meterworks.sources import catalog
 from meterworks.sources.csv_files import export_table, import_table
@@ -26,10 +27,12 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_delivery_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered readings as read from CSV: numbered in file order, the first of each meter and day marked."""
-    lines = _through_csv(spark, data_dir, RAW_READINGS).withColumnRenamed("line_no", "row_no")
+    lines = _through_csv(spark, data_dir, RAW_READINGS, "gzip").withColumnRenamed("line_no", "row_no")
+    doubtful = DailyKeys(lines, RAW_READINGS.key).doubtful
+    rivals, singles = doubtful.candidates(lines), doubtful.others(lines).withColumn("is_first", F.lit(True))
     # Joining on the row number rather than the key spreads a much-replayed key over all tasks.
-    firsts = lines.groupBy(*RAW_READINGS.key).agg(F.min("row_no").alias("row_no")).select("row_no")
-    return flag_members(lines, firsts, "is_first")
+    firsts = rivals.groupBy(*RAW_READINGS.key).agg(F.min("row_no").alias("row_no")).select("row_no")
+    return flag_members(rivals, never_broadcast(firsts), "is_first").unionByName(singles)
 
 
 def csv_hourly_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
         return checkpoint(summary)
 
 
-def _through_csv(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _through_csv(spark: SparkSession, data_dir: str, table: Table, compression: str = "none") -> DataFrame:
     folder = scratch_folder(spark, "export")
-    export_table(read_input(spark, data_dir, table), folder, table)
+    export_table(read_input(spark, data_dir, table), folder, table, compression)
     return import_table(spark, folder, table, multiline=True)
