@@ -7,6 +7,7 @@ from meterworks.functions.energy import ROUNDED_KWH, valid_kwh_text
 from meterworks.ingest import audit_trail
 from meterworks.ingest.imputation import DAY_FIRST_KEY
 from meterworks.ingest.load import stored_keys_near, unknown_parents
+from meterworks.operators.daily_keys import DailyKeys
 from meterworks.operators.dedup import keep_first
 from meterworks.operators.joins import flag_members
 from meterworks.operators.rules import breaks_any, reasons
@@ -36,12 +37,13 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
     rules = load_rules(READINGS)
     unknown = unknown_parents(delivered, READINGS, store.read_or_empty(METERS))
     with short_lived_folder(store.spark, "batch") as scratch:
-        rows = written_aside(flag_members(parsed, unknown, "is_orphan"), scratch)
+        rows = written_aside(flag_members(parsed, unknown, "is_orphan"), scratch, compact=True)
 
         rejected = rows.where(breaks_any(rules)).select(*delivered.columns, reasons(rules).alias("reasons"))
         entry = rejected.agg(audit_trail.fingerprint(rejected.columns)).first()[0]
         audit_trail.record(store, audit_trail.QUARANTINE, READINGS, rejected, entry)
 
-        firsts = keep_first(rows.where(~breaks_any(rules)).select(*delivered.columns), DAY_FIRST_KEY)
-        new = firsts.join(stored_keys_near(store, READINGS, rows), DAY_FIRST_KEY, "left_anti")
-        store.append(READINGS, new, STREAM_LABEL)
+        accepted = rows.where(~breaks_any(rules)).select(*delivered.columns)
+        keys = DailyKeys(accepted, READINGS.key, stored_keys_near(store, READINGS, rows), scratch)
+        firsts = keys.firsts(lambda doubtful: keep_first(doubtful, DAY_FIRST_KEY))
+        store.append(READINGS, firsts.where("NOT is_stored"), STREAM_LABEL)

@@ -146,3 +146,16 @@ def test_marking_first_lines_shuffles_few_of_them(spark, data_dir):
     lines = sources.csv_delivery_scan(spark, data_dir)
     assert largest_shuffle(lines) < FEW
     assert (lines.count(), tuples(lines.where("NOT is_first"), "row_no")) == (len(DELIVERY), [(5,)])
+
+
+def test_a_streamed_batch_groups_few_readings(spark, data_dir):
+    store, sizes = working_copy(spark, data_dir), []
+
+    def counting(rows, key):
+        sizes.append(rows.count())
+        return keep_first(rows, key)
+
+    with mock.patch.object(ingestion, "keep_first", counting):
+        ingestion.load_batch(store, frame(spark, RAW_READINGS, DELIVERY))
+    assert max(sizes) < FEW
+    assert store.read(READINGS).count() == len(HISTORY)
