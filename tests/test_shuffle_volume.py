@@ -159,3 +159,8 @@ def test_a_streamed_batch_groups_few_readings(spark, data_dir):
         ingestion.load_batch(store, frame(spark, RAW_READINGS, DELIVERY))
     assert max(sizes) < FEW
     assert store.read(READINGS).count() == len(HISTORY)
+
+
+def test_filling_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        assert tuples(ingest.impute_readings(spark, data_dir), *READINGS.columns) == sorted(HISTORY)
