@@ -164,3 +164,8 @@ def test_a_streamed_batch_groups_few_readings(spark, data_dir):
 def test_filling_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         assert tuples(ingest.impute_readings(spark, data_dir), *READINGS.columns) == sorted(HISTORY)
+
+
+def test_filling_from_neighbours_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        assert tuples(ingest.impute_30_day_window(spark, data_dir)) == [("M0", day(3), 18, 1)]
