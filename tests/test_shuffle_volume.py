@@ -169,3 +169,8 @@ def test_filling_groups_few_readings(spark, data_dir):
 def test_filling_from_neighbours_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         assert tuples(ingest.impute_30_day_window(spark, data_dir)) == [("M0", day(3), 18, 1)]
+
+
+def test_the_audit_groups_few_readings(spark, data_dir):
+    with few_rows_grouped(imputation):
+        assert tuples(ingest.imputation_audit(spark, data_dir), "n_kept", "n_by_meter") == [(len(HISTORY), 1)]
