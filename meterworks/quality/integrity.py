@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.operators.daily_keys import DailyKeys
 from meterworks.operators.rules import violations
 from meterworks.quality.constraints import declared_rules, serving_rules
 from meterworks.schemas import Table
@@ -24,6 +25,11 @@ def key_violations(delivered: DataFrame, table: Table) -> DataFrame:
 
     ``n_versions`` is 1 if its rows are plain copies, and more if they conflict.
     """
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
+    if table.date_key:
+        complete = delivered.where(~has_null)
+        doubtful = DailyKeys(complete, (table.text_key, table.date_key)).doubtful
+        delivered = doubtful.candidates(complete).unionByName(delivered.where(has_null))
     versions = delivered.groupBy(*(name for name in table.columns if name != "line_no")).agg(
         F.count("*").alias("n_rows"), F.min("line_no").alias("first_line_no")
     )
@@ -32,7 +38,6 @@ def key_violations(delivered: DataFrame, table: Table) -> DataFrame:
         F.count("*").alias("n_versions"),
         F.min("first_line_no").alias("first_line_no"),
     )
-    has_null = F.array_contains(F.array(*(F.isnull(name) for name in table.key)), True)
     return keys.where(has_null | (F.col("n_rows") > 1)).select(
         _table_name(table),
         *key_columns(table),

@@ -174,3 +174,10 @@ def test_filling_from_neighbours_groups_few_readings(spark, data_dir):
 def test_the_audit_groups_few_readings(spark, data_dir):
     with few_rows_grouped(imputation):
         assert tuples(ingest.imputation_audit(spark, data_dir), "n_kept", "n_by_meter") == [(len(HISTORY), 1)]
+
+
+def test_versions_are_compared_for_few_keys(spark):
+    delivered = frame(spark, RAW_READINGS, [*DELIVERY, (0, None, day(1), "1", ZONE)])
+    found = integrity.key_violations(delivered, RAW_READINGS)
+    assert largest_shuffle(found) < FEW
+    assert tuples(found, "key_text", "problem", "n_versions") == [("M0", "repeated", 2), (None, "null_key", 1)]
