@@ -50,8 +50,10 @@ def key_violations(delivered: DataFrame, table: Table) -> DataFrame:
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that no parent has, each with its number of rows in ``n_rows``."""
-    ids = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
-    return ids.join(parents.select(key).distinct(), key, "left_anti")
+    # One aggregate over both tables needs neither the sort buffers of a join nor all parents in each task.
+    uses = children.select(key, F.lit(False).alias("is_parent")).union(parents.select(key, F.lit(True)))
+    ids = uses.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"), F.bool_or("is_parent").alias("known"))
+    return ids.where("NOT known").drop("known")
 
 
 def key_columns(table: Table) -> tuple[Column, Column]:

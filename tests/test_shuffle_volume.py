@@ -181,3 +181,11 @@ def test_versions_are_compared_for_few_keys(spark):
     found = integrity.key_violations(delivered, RAW_READINGS)
     assert largest_shuffle(found) < FEW
     assert tuples(found, "key_text", "problem", "n_versions") == [("M0", "repeated", 2), (None, "null_key", 1)]
+
+
+def test_orphans_are_counted_without_a_sort_or_a_broadcast(spark, data_dir):
+    children, parents = (spark.read.parquet(f"{data_dir}/{table.name}.parquet") for table in (RAW_READINGS, METERS))
+    found = integrity.orphans(children, parents.where("meter_id != 'M1'"), "meter_id")
+    assert largest_shuffle(found) < FEW
+    assert tuples(found) == [("M1", 59)]
+    assert not any(step in physical_plan(found) for step in ("Sort", "Broadcast"))
