@@ -29,6 +29,15 @@ def test_a_local_session_gets_a_folder_of_its_own():
     session.sparkContext.setCheckpointDir.assert_called_once_with(runtime.shared_folder(session))
 
 
+@pytest.mark.parametrize(("is_local", "heap_mb", "n_collections"), [(False, 600, 1), (False, 300, 0), (True, 600, 0)])
+def test_a_grown_heap_is_released_after_writing_a_table_aside(is_local, heap_mb, n_collections):
+    rows = mock.Mock(sparkSession=session_without_shared_folder("local[2]" if is_local else "yarn"))
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime()
+    heap.totalMemory.return_value, heap.maxMemory.return_value = heap_mb << 20, 750 << 20
+    runtime.written_aside(rows, "unused")
+    assert heap.gc.call_count == n_collections
+
+
 def test_only_folders_that_the_application_made_can_be_removed(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
