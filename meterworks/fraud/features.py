@@ -7,11 +7,13 @@ ranking in hindsight. ``drop_rule.early_alerts`` shows how soon a fraud would ha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.stats import mean, quotient
+from meterworks.functions.energy import hundredths
+from meterworks.functions.stats import quotient
 from meterworks.operators.joins import flag_members
+from meterworks.operators.key_filter import KeyFilter
 from meterworks.operators.medians import column_medians, with_ratio_to_median
-from meterworks.runtime import checkpoint
-from meterworks.schemas import METERS, READINGS
+from meterworks.runtime import checkpoint, written_aside
+from meterworks.schemas import METERS, READINGS, TOTAL_KWH
 from meterworks.sources.outputs import Outputs
 from meterworks.sources.store import Store
 
@@ -22,6 +24,12 @@ END_READINGS = 90
 
 _COMPARED = ("drop_ratio", "peer_ratio", "kwh_per_kva", "cv", "n_zero", "mean_kwh")
 
+# Squares are summed as two whole numbers, split at this bit: exact in any order, and far from overflowing.
+_LOW_BITS = 36
+
+_SUMS = ("total", "n_days", "n_zero", "squares_high", "squares_low")
+_ENDS = ("early", "late")
+
 
 def ratio_of_means(total: Column, count: Column, base_total: Column, base_count: Column) -> Column:
     """One mean over another in a single division; null if either has no values or the base is 0."""
@@ -43,17 +51,32 @@ def with_ends(readings: DataFrame, end_readings: int = END_READINGS) -> DataFram
 def meter_profiles(readings: DataFrame, end_readings: int = END_READINGS) -> DataFrame:
     """Per meter: mean, sample deviation, zeros and number of its energy values, and its ``drop_ratio``.
 
-    That is the mean of its last readings over the mean of its first.
+    That is the mean of its last readings over the mean of its first, counted as in ``with_ends``. Readings are summed
+    by month inside each scan task. Only those of the two months in which a meter's ends stop are shuffled and sorted.
     """
-    kwh = F.col("kwh")
-    early, late = F.when(F.col("is_early"), kwh), F.when(F.col("is_late"), kwh)
-    per_meter = with_ends(readings, end_readings).groupBy("meter_id")
-    return per_meter.agg(
-        mean(kwh).alias("mean_kwh"),
-        F.stddev_samp(kwh).alias("std_kwh"),
-        F.count_if(kwh == 0).alias("n_zero"),
-        F.count(kwh).alias("n_days"),
-        ratio_of_means(F.sum(late), F.count(late), F.sum(early), F.count(early)).alias("drop_ratio"),
+    days = readings.select("meter_id", F.trunc("read_on", "month").alias("month"), "read_on", "kwh")
+    summaries = written_aside(_summaries(days, end_readings), compact=True)
+    cut = summaries.where("is_cut").select("meter_id", "month")
+    singles = KeyFilter(cut, cut.count()).candidates(days)
+    parts = singles.unionByName(summaries.drop("is_cut"), allowMissingColumns=True).repartition("meter_id")
+
+    sums = F.col("sums")
+    position, n_rows = _so_far_and_in_all(F.count_if(sums.isNull()), ["meter_id", "month"], "read_on")
+    rest = {end: _so_far_and_in_all(F.max(sums[f"{end}_rest"]), ["meter_id", "month"], "read_on")[1] for end in _ENDS}
+    inside = {"early": position <= rest["early"], "late": position > n_rows - rest["late"]}
+    marked = parts.withColumns({end: F.when(inside[end], F.col("kwh")) for end in _ENDS})
+
+    def total_and_count(end: str) -> tuple[Column, Column]:
+        total = F.sum(F.coalesce(sums[f"{end}_total"], end)).cast(TOTAL_KWH)
+        return total, F.zeroifnull(F.sum(sums[f"{end}_n_days"])) + F.count(end)
+
+    total, n_days, n_zero, high, low = (F.sum(sums[name]) for name in _SUMS)
+    return marked.groupBy("meter_id").agg(
+        quotient(total, n_days).alias("mean_kwh"),
+        _deviation(total, n_days, high, low).alias("std_kwh"),
+        n_zero.alias("n_zero"),
+        n_days.alias("n_days"),
+        ratio_of_means(*total_and_count("late"), *total_and_count("early")).alias("drop_ratio"),
     )
 
 
@@ -99,3 +122,47 @@ def feature_medians(features: DataFrame) -> DataFrame:
     """For frauds and for normal meters, their number and the exact median of each telling feature."""
     sizes = features.groupBy("is_fraud").agg(F.count("*").alias("n_meters"))
     return sizes.join(column_medians(features, _COMPARED, ["is_fraud"]), "is_fraud")
+
+
+def _summaries(days: DataFrame, end_readings: int) -> DataFrame:
+    """Per meter, the ``sums`` of each month that ``is_cut`` by one of its ends, and those of all other months together.
+
+    An end's sums cover the months that lie wholly inside it; its ``rest`` is how many rows it takes from a cut month.
+    """
+    kwh, n_rows = F.col("kwh"), F.col("n_rows")
+    square = F.col("value") * F.col("value")
+    by_month = days.withColumn("value", hundredths(kwh)).groupBy("meter_id", "month")
+    months = by_month.agg(
+        F.count("*").alias("n_rows"),
+        F.sum(kwh).alias("total"),
+        F.count(kwh).alias("n_days"),
+        F.count_if(kwh == 0).alias("n_zero"),
+        F.sum(F.shiftright(square, _LOW_BITS)).alias("squares_high"),
+        F.sum(square.bitwiseAND((1 << _LOW_BITS) - 1)).alias("squares_low"),
+    )
+    through, in_all = _so_far_and_in_all(F.sum(n_rows), ["meter_id"], "month")
+    wanted = {"early": end_readings - (through - n_rows), "late": end_readings - (in_all - through)}
+    rest = {end: F.when(F.col(end).between(1, n_rows - 1), F.col(end)) for end in _ENDS}
+    whole = {f"{end}_{name}": F.when(F.col(end) >= n_rows, F.col(name)) for end in _ENDS for name in _SUMS[:2]}
+    sums = F.struct(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        *(F.sum(amount).alias(name) for name, amount in whole.items()),
+        *(F.max(rest[end]).alias(f"{end}_rest") for end in _ENDS),
+    )
+    placed = months.withColumns(wanted).withColumn("is_cut", F.coalesce(*rest.values()).isNotNull())
+    cut_month = F.when(F.col("is_cut"), F.col("month")).alias("month")
+    return placed.groupBy("meter_id", "is_cut", cut_month).agg(sums.alias("sums"))
+
+
+def _so_far_and_in_all(aggregate: Column, by: list[str], order: str) -> tuple[Column, Column]:
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return aggregate.over(so_far), aggregate.over(whole)
+
+
+def _deviation(total: Column, count: Column, squares_high: Column, squares_low: Column) -> Column:
+    """The sample deviation in kWh, null for fewer than two values. Nothing is rounded before the subtraction."""
+    exact = "decimal(38,0)"
+    squares, whole_total = squares_high.cast(exact) * (1 << _LOW_BITS) + squares_low, hundredths(total).cast(exact)
+    spread = (squares * count - whole_total * whole_total).cast("double")
+    return F.sqrt(F.try_divide(spread, count.cast("double") * (count - 1))) / 100
