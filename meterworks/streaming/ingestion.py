@@ -46,4 +46,4 @@ def load_batch(store: Store, delivered: DataFrame) -> None:
         accepted = rows.where(~breaks_any(rules)).select(*delivered.columns)
         keys = DailyKeys(accepted, READINGS.key, stored_keys_near(store, READINGS, rows), scratch)
         firsts = keys.firsts(lambda doubtful: keep_first(doubtful, DAY_FIRST_KEY))
-        store.append(READINGS, firsts.where("NOT is_stored"), STREAM_LABEL)
+        store.append(READINGS, firsts.where("NOT is_stored"), STREAM_LABEL, bounded_by=accepted)
