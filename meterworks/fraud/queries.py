@@ -1,11 +1,9 @@
 """Fraud jobs over a folder that holds the store and the recorded cases. Files go to a scratch output folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.fraud import anomalies, drop_rule, features, folds, forest, logistic, metrics, suspects, training
-from meterworks.runtime import checkpoint, concurrently
+from meterworks.runtime import checkpoint
 from meterworks.schemas import FRAUD_CASES, METERS, READINGS
 from meterworks.sources.inputs import read_input
 from meterworks.sources.outputs import Outputs
@@ -98,13 +96,14 @@ def fraud_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking metrics of the rule and the three models, on the same meters and folds."""
     meters = _features(spark, data_dir)
     folded = training.folded_inputs(meters)
-    scorers = {
-        "rule": partial(drop_rule.rule_scores, meters),
-        "isolation": partial(anomalies.isolation_scores, meters),
-        "logistic": partial(logistic.logistic_scores, folded),
-        "forest": partial(forest.forest_scores, folded),
+    # Each model already fits its folds side by side. Taking turns keeps only one model's jobs in the application.
+    scores = {
+        "rule": drop_rule.rule_scores(meters),
+        "isolation": anomalies.isolation_scores(meters),
+        "logistic": logistic.logistic_scores(folded),
+        "forest": forest.forest_scores(folded),
     }
-    return metrics.compare(dict(zip(scorers, concurrently(spark, *scorers.values()), strict=True)))
+    return metrics.compare(scores)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
